@@ -174,3 +174,14 @@ def recommend_for_named_buyer(spark: SparkSession, source_root: str, first: str
     matches = _accounts(spark, source_root).join(
         find_accounts_by_name(spark, source_root, first, last).select("account_id"), "account_id", "left_semi")
     return recommend_accounts(spark, matches, index, fs.answers)
+
+
+def stream_recommendations_for_requests(spark: SparkSession, source_root: str) -> DataFrame:
+    """Requests answered as they arrive, each once, against a fixed index snapshot."""
+    from showroom.streaming import pipeline, requests as request_stream
+
+    fs = features.FeatureStore(store.job_dir(spark, "stream_recommendations"))
+    index = features.index_current_rows(spark, source_root, fs)
+    return request_stream.stream_recommendations(
+        spark, source_root, index, models.ExtractiveChat(), pipeline.TierPaths(fs.root), fs.answers,
+        RECOMMEND_K, RECOMMEND_MAX_TOKENS)
