@@ -70,7 +70,8 @@ def _tile_scorer(k: int, qkey: str, ikey: str, payload: Sequence[str], distinct_
 
     def score(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or ipdf.empty:
-            return pd.DataFrame({c: [] for c in out_columns})
+            return pd.DataFrame({c: pd.Series([], dtype="float64" if c == "score" else object)
+                                 for c in out_columns})
         ipdf = ipdf.sort_values(ikey, kind="stable").reset_index(drop=True)
         n = len(ipdf)
         docs = np.vstack(ipdf["embedding"].to_numpy()).astype(np.float64)
@@ -113,6 +114,38 @@ def _tile_scorer(k: int, qkey: str, ikey: str, payload: Sequence[str], distinct_
     return score
 
 
+def score_tiles(q: DataFrame, i: DataFrame, tile: Sequence[str], k: int, query_key: str, index_key: str,
+                payload: Sequence[str], distinct_by: str | None, key_type: T.DataType,
+                index_schema: T.StructType) -> DataFrame:
+    """Best ``k`` indexed rows per query within each tile (rows sharing the ``tile`` columns).
+
+    ``q`` holds ``query_key, embedding, norm`` and ``i`` holds ``index_key,
+    embedding, norm, *payload``, both with the tile columns.  One task scores one
+    tile with NumPy; only its top rows per query leave it.
+    """
+    ship_package(q.sparkSession)
+    fields = [T.StructField(query_key, key_type), index_schema[index_key]]
+    fields += [index_schema[c] for c in payload] + [T.StructField("score", T.DoubleType())]
+    schema = T.StructType(fields)
+    scorer = _tile_scorer(k, query_key, index_key, payload, distinct_by, schema.fieldNames())
+    return q.groupBy(*tile).cogroup(i.groupBy(*tile)).applyInPandas(scorer, schema)
+
+
+def best_per_query(tiles: DataFrame, k: int, query_key: str, index_key: str, payload: Sequence[str],
+                   distinct_by: str | None) -> DataFrame:
+    """Merge tile results: the best ``k`` per query by score, then key; ranks 1..k."""
+    if distinct_by:
+        best = Window.partitionBy(query_key, distinct_by).orderBy(F.col("score").desc(), F.col(index_key).asc())
+        tiles = tiles.withColumn("_best", F.row_number().over(best)).filter(F.col("_best") == 1).drop("_best")
+    order = Window.partitionBy(query_key).orderBy(F.col("score").desc(), F.col(index_key).asc())
+    ranked = tiles.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select(query_key, "rank", "score", index_key, *payload)
+
+
+def search_columns(payload: Sequence[str], index_key: str, distinct_by: str | None) -> list[str]:
+    return [c for c in payload if c not in (index_key, distinct_by)] + ([distinct_by] if distinct_by else [])
+
+
 def knn_join(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str = "Id",
              payload: Sequence[str] = (), distinct_by: str | None = None,
              query_blocks: int | None = None, index_blocks: int | None = None,
@@ -124,8 +157,7 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, query_key: str, index
     *payload``.  With ``distinct_by``, each value of that column contributes
     only its best row per query, so the ``k`` hits carry different values.
     """
-    ship_package(queries.sparkSession)
-    payload = [c for c in payload if c not in (index_key, distinct_by)] + ([distinct_by] if distinct_by else [])
+    payload = search_columns(payload, index_key, distinct_by)
     q = queries.select(query_key, "embedding", "norm").filter(F.col("norm") > 0)
     i = index.select(index_key, "embedding", "norm", *payload).filter(F.col("norm") > 0)
     qb = query_blocks or _blocks(q, query_block_rows)
@@ -134,19 +166,9 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, query_key: str, index
          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
     i = (i.withColumn("_ib", F.pmod(F.xxhash64(index_key), F.lit(ib)).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
-    qfield = queries.schema[query_key]
-    fields = [T.StructField(query_key, qfield.dataType), index.schema[index_key]]
-    fields += [index.schema[c] for c in payload] + [T.StructField("score", T.DoubleType())]
-    schema = T.StructType(fields)
-    scorer = _tile_scorer(k, query_key, index_key, payload, distinct_by, schema.fieldNames())
-    tiles = q.groupBy("_qb", "_ib").cogroup(i.groupBy("_qb", "_ib")).applyInPandas(scorer, schema)
-    if distinct_by:
-        best = Window.partitionBy(query_key, distinct_by).orderBy(F.col("score").desc(), F.col(index_key).asc())
-        tiles = tiles.withColumn("_best", F.row_number().over(best)).filter(F.col("_best") == 1).drop("_best")
-    order = Window.partitionBy(query_key).orderBy(F.col("score").desc(), F.col(index_key).asc())
-    ranked = tiles.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return ranked.select(query_key, "rank", "score", index_key, *[c for c in payload if c != distinct_by],
-                         *([distinct_by] if distinct_by else []))
+    tiles = score_tiles(q, i, ["_qb", "_ib"], k, query_key, index_key, payload, distinct_by,
+                        queries.schema[query_key].dataType, index.schema)
+    return best_per_query(tiles, k, query_key, index_key, payload, distinct_by)
 
 
 def cosine(a: Column, b: Column) -> Column:

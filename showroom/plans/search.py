@@ -185,3 +185,84 @@ def stream_recommendations_for_requests(spark: SparkSession, source_root: str) -
     return request_stream.stream_recommendations(
         spark, source_root, index, models.ExtractiveChat(), pipeline.TierPaths(fs.root), fs.answers,
         RECOMMEND_K, RECOMMEND_MAX_TOKENS)
+
+
+# --- approximate search with k-means cells -------------------------------------
+
+INDEX_CELLS = 64
+PROBED_CELLS = 8
+
+
+def _cells_path(fs: features.FeatureStore) -> str:
+    return f"{fs.root}/vector_index_cells"
+
+
+def trained_index(spark: SparkSession, source_root: str, job: str) -> tuple[DataFrame, DataFrame, "object"]:
+    """Index, stored cell of every row, and the centroids (stored beside the index)."""
+    from showroom.operators import ann
+
+    fs = features.FeatureStore(store.job_dir(spark, job))
+    index = features.index_current_rows(spark, source_root, fs)
+    cells, centroids = ann.train_cells(index, INDEX_CELLS)
+    cells.write.mode("overwrite").parquet(_cells_path(fs))
+    spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(centroids)],
+                          "cell int, centroid array<double>").write.mode("overwrite").parquet(
+        f"{fs.root}/vector_index_centroids")
+    return index, spark.read.parquet(_cells_path(fs)), centroids
+
+
+def train_index_cells(spark: SparkSession, source_root: str) -> DataFrame:
+    """The k-means cell of every indexed row with a non-zero vector."""
+    _, cells, _ = trained_index(spark, source_root, "index_cells")
+    return cells
+
+
+def _ann_hits(spark: SparkSession, source_root: str, index, cells, centroids, n_probe: int) -> DataFrame:
+    from showroom.operators import ann
+
+    requests = _requests(spark, source_root)
+    texts = rag.distinct_texts(requests, "request_text")
+    vectors = emb.embed(texts, rag.TEXT_KEY, "query_text")
+    hits = ann.ann_join(vectors, index, cells, centroids, 2, n_probe, rag.TEXT_KEY, "Id", ("car_name", "car_MSRP"))
+    return rag.hits_for(requests, "request_id", "request_text", hits).select("request_id", *HIT_COLUMNS)
+
+
+def ann_join_requests(spark: SparkSession, source_root: str) -> DataFrame:
+    """Approximate top-2 per request, scoring only rows of the 8 nearest of 64 cells."""
+    index, cells, centroids = trained_index(spark, source_root, "ann_join")
+    return _ann_hits(spark, source_root, index, cells, centroids, PROBED_CELLS)
+
+
+def ann_recall_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """Mean recall of the approximate search against the exact search over all requests."""
+    from showroom.operators import ann
+
+    index, cells, centroids = trained_index(spark, source_root, "ann_recall")
+    approx = _ann_hits(spark, source_root, index, cells, centroids, PROBED_CELLS)
+    exact = request_hits(spark, source_root, index)
+    return ann.recall(exact, approx, "request_id")
+
+
+def nightly_refresh(spark: SparkSession, source_root: str, root: str) -> DataFrame:
+    """Tiers, features, index, then recommendations for every account, all kept under ``root``.
+
+    Each step resumes from its stored state: bronze and silver from their
+    checkpoints, model answers from the answer store, the index through the
+    feature change feed.  The recommendations table is written as a new version.
+    """
+    from showroom.streaming import pipeline
+
+    paths = pipeline.TierPaths(f"{root}/tiers")
+    pipeline.refresh_tiers(spark, source_root, paths)
+    fs = features.FeatureStore(f"{root}/features")
+    index = features.refresh_features(spark, source_root, fs)
+    recs = recommend_accounts(spark, _accounts(spark, source_root), index, fs.answers)
+    path = f"{root}/recommendations"
+    version = store.next_version(spark, path)
+    store.write_version(recs, path, version)
+    return store.read_version(spark, path, version)
+
+
+def nightly_recommendation_refresh(spark: SparkSession, source_root: str) -> DataFrame:
+    """The whole nightly job from CRM feeds to stored recommendations for every account."""
+    return nightly_refresh(spark, source_root, store.job_dir(spark, "nightly"))
