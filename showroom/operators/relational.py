@@ -31,12 +31,19 @@ CAR_360_FROM_REVIEW: tuple[tuple[str, str], ...] = (
     ("car_review", "Review__c"),
 )
 
-# The silver row rules: name and the predicate a row must satisfy to be kept.
-SILVER_RULES: dict[str, Column] = {
-    "valid_review": F.col("car_review").isNotNull(),
-    "valid_rating": F.col("car_rating").isNotNull(),
+# The silver row rules: name and the SQL predicate a row must satisfy to be kept.
+SILVER_RULES: dict[str, str] = {
+    "valid_review": "car_review IS NOT NULL",
+    "valid_rating": "car_rating IS NOT NULL",
 }
 
+Rule = Column | str
+
+
+def _predicate(rule: Rule) -> Column:
+    return F.expr(rule) if isinstance(rule, str) else rule
+
+
 # The feature columns that the described table keeps, in order.
 FEATURE_COLUMNS: tuple[str, ...] = (
     "Id", "car_name", "car_MSRP", "car_type", "car_color", "car_seats", "car_fuel_type",
@@ -68,23 +75,24 @@ def join_reviews_to_cars(reviews: DataFrame, cars: DataFrame, with_id: bool = Tr
     return r.join(c, on, "inner").select(*cols)
 
 
-def rule_predicate(rules: Mapping[str, Column]) -> Column:
+def rule_predicate(rules: Mapping[str, Rule]) -> Column:
     """Conjunction of the rules; a rule that evaluates to null counts as failed."""
     pred = F.lit(True)
     for p in rules.values():
-        pred = pred & F.coalesce(p, F.lit(False))
+        pred = pred & F.coalesce(_predicate(p), F.lit(False))
     return pred
 
 
-def expect_or_drop(df: DataFrame, rules: Mapping[str, Column] = SILVER_RULES) -> DataFrame:
+def expect_or_drop(df: DataFrame, rules: Mapping[str, Rule] = SILVER_RULES) -> DataFrame:
     """Keep the rows that satisfy every named rule."""
     return df.filter(rule_predicate(rules))
 
 
-def rule_counts(df: DataFrame, rules: Mapping[str, Column] = SILVER_RULES) -> list[Column]:
+def rule_counts(df: DataFrame, rules: Mapping[str, Rule] = SILVER_RULES) -> list[Column]:
     """Aggregate expressions counting passing rows per rule, plus the total."""
     out = [F.count(F.lit(1)).alias("total")]
-    out += [F.count_if(F.coalesce(p, F.lit(False))).alias(f"passed__{name}") for name, p in rules.items()]
+    out += [F.count_if(F.coalesce(_predicate(p), F.lit(False))).alias(f"passed__{name}")
+            for name, p in rules.items()]
     return out
 
 
@@ -100,7 +108,7 @@ def unpivot_rule_counts(counts: DataFrame, rules: Sequence[str]) -> DataFrame:
                     F.col("total").cast("long").alias("total")))
 
 
-def expectation_report(df: DataFrame, rules: Mapping[str, Column] = SILVER_RULES) -> DataFrame:
+def expectation_report(df: DataFrame, rules: Mapping[str, Rule] = SILVER_RULES) -> DataFrame:
     """Rows passing and failing each named rule, counted before any row is dropped."""
     counts = df.agg(*rule_counts(df, rules))
     return unpivot_rule_counts(counts, list(rules))
