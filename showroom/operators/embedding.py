@@ -1,21 +1,23 @@
 """Turning text columns into vectors.
 
-An embedder is pluggable.  ``HashingEmbedder`` is the deterministic offline
-stand-in: lower-case the text, take each maximal run of Unicode letters or
-digits as a token, and count tokens into ``dims`` buckets by the first eight hex
-digits of the token's MD5.  It runs as native Spark expressions: tokens are
-exploded, bucketed and counted by an aggregation.  The input is hash
-partitioned by its key once, and the token counts, the per-key vector and the
-join back to the input all reuse that partitioning, so the whole embedding
-costs one shuffle of the input rows and no Python.
-
-Any other embedder exposes ``client()`` returning a callable from a list of
-texts to a list of vectors; it runs in an Arrow-batched pandas UDF.
+An embedder is pluggable: any object with a ``model_id`` and a ``client()``
+that returns a callable from a list of texts to a list of vectors.  Embedding
+is a narrow, map-only step: it runs in an Arrow-batched pandas UDF next to the
+data, with no shuffle and no join back, the way a real embedding model is
+called.
+
+``HashingEmbedder`` is the deterministic offline stand-in: lower-case the text,
+take each maximal run of Unicode letters or digits as a token, and count tokens
+into ``dims`` buckets by the first eight hex digits of the token's MD5.  Each
+task remembers the bucket of every token it has seen, so a token's hash is
+computed once per task.  ``embed_with_spark`` computes the same vectors with
+native Spark expressions (explode, hash, count) for comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +40,28 @@ class HashingEmbedder:
 
     dims: int = 64
     model_id: str = "hashing-md5-64"
+    max_cached_tokens: int = 1_000_000
+
+    def client(self) -> Callable[[list[str]], list[np.ndarray]]:
+        import regex
+
+        token = regex.compile(TOKEN_PATTERN)
+        cache: dict[str, int] = {}
+        dims, limit = self.dims, self.max_cached_tokens
+
+        def bucket(tok: str) -> int:
+            b = cache.get(tok)
+            if b is None:
+                if len(cache) >= limit:
+                    cache.clear()
+                b = cache[tok] = int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % dims
+            return b
+
+        def embed_texts(texts: list[str]) -> list[np.ndarray]:
+            return [np.bincount([bucket(t) for t in token.findall(text.lower())], minlength=dims)
+                    .astype(np.float32) for text in texts]
+
+        return embed_texts
 
     def tokens(self, text: Column) -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
@@ -47,25 +71,53 @@ class HashingEmbedder:
         return F.pmod(F.conv(first_8_hex, 16, 10).cast("long"), F.lit(self.dims)).cast("int")
 
 
-def _keys(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
+EMBEDDED = T.StructType([T.StructField("embedding", VECTOR), T.StructField("norm", T.DoubleType())])
 
 
-def embed(df: DataFrame, key: str | Sequence[str], text: str, embedder=None,
-          out: str = "embedding", norm: str = "norm", partitions: int | None = None) -> DataFrame:
+def embed(df: DataFrame, key: str | Sequence[str] | None, text: str, embedder=None,
+          out: str = "embedding", norm: str = "norm") -> DataFrame:
     """Add a vector column ``out`` and its Euclidean length ``norm`` for ``text``.
 
-    ``key`` must identify rows.  A null text gives null vector and norm; a text
-    with no token gives a zero vector and norm 0.
+    A null text gives null vector and norm; a text with no token gives a zero
+    vector and norm 0.  ``key`` is accepted for symmetry with
+    ``embed_with_spark`` and not needed here.
     """
     embedder = embedder or HashingEmbedder()
-    if isinstance(embedder, HashingEmbedder):
-        return _hashing_embed(df, _keys(key), text, embedder, out, norm, partitions)
-    return _model_embed(df, text, embedder, out, norm)
-
+    ship_package(df.sparkSession)
 
-def _hashing_embed(df: DataFrame, keys: list[str], text: str, emb: HashingEmbedder,
-                   out: str, norm: str, partitions: int | None) -> DataFrame:
+    def vectors(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        client = embedder.client()
+        for texts in batches:
+            present = texts.notna().to_numpy()
+            emb_col = np.empty(len(texts), dtype=object)
+            norms = np.full(len(texts), np.nan)
+            if present.any():
+                got = client(texts[present].tolist())
+                arrays = [np.asarray(v, dtype=np.float32) for v in got]
+                idx = np.flatnonzero(present)
+                for i, v in zip(idx, arrays):
+                    emb_col[i] = v
+                norms[idx] = [float(np.sqrt(np.dot(v.astype(np.float64), v.astype(np.float64)))) for v in arrays]
+            yield pd.DataFrame({"embedding": emb_col, "norm": norms})
+
+    udf = F.pandas_udf(vectors, EMBEDDED)
+    tmp = "_embedded"
+    return (df.withColumn(tmp, udf(F.col(text)))
+            .withColumn(out, F.col(f"{tmp}.embedding"))
+            .withColumn(norm, F.col(f"{tmp}.norm"))
+            .drop(tmp))
+
+
+def embed_with_spark(df: DataFrame, key: str | Sequence[str], text: str, embedder: HashingEmbedder | None = None,
+                     out: str = "embedding", norm: str = "norm", partitions: int | None = None) -> DataFrame:
+    """The hashing embedder as native Spark expressions.
+
+    Tokens are exploded, bucketed and counted by an aggregation.  The input is
+    hash partitioned by ``key`` (which must identify rows) once, and the counts,
+    the per-key vector and the join back to the input reuse that partitioning.
+    """
+    emb = embedder or HashingEmbedder()
+    keys = [key] if isinstance(key, str) else list(key)
     parted = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     tokens = parted.select(*keys, F.explode_outer(emb.tokens(F.col(text))).alias("_tok"))
     counts = (tokens.groupBy(*keys, emb.bucket(F.col("_tok")).alias("_b"))
@@ -84,26 +136,6 @@ def _hashing_embed(df: DataFrame, keys: list[str], text: str, emb: HashingEmbedd
             .drop("_m", "_sq"))
 
 
-def _model_embed(df: DataFrame, text: str, embedder, out: str, norm: str) -> DataFrame:
-    ship_package(df.sparkSession)
-    @F.pandas_udf(VECTOR)
-    def vectors(batches):
-        client = embedder.client()
-        for texts in batches:
-            present = texts.notna()
-            result = pd.Series([None] * len(texts), dtype=object)
-            if present.any():
-                got = client(texts[present].tolist())
-                result[present.to_numpy()] = pd.Series([np.asarray(v, dtype=np.float32) for v in got],
-                                                       dtype=object).to_numpy()
-            yield result
-
-    with_vec = df.withColumn(out, vectors(F.col(text)))
-    return with_vec.withColumn(
-        norm, F.sqrt(F.aggregate(F.col(out), F.lit(0.0).cast("double"),
-                                 lambda acc, x: acc + x.cast("double") * x.cast("double"))))
-
-
 def text_hash(text: Column) -> Column:
     """Lower-case hex MD5 of the UTF-8 text: identifies a text without storing it twice."""
     return F.md5(text)

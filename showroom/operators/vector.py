@@ -32,8 +32,9 @@ SCORE_PLACES = 6
 _CHUNK = 512
 
 
-def _blocks(df: DataFrame, rows_per_block: int) -> int:
-    return max(1, math.ceil(df.count() / rows_per_block))
+def _blocks(df: DataFrame, rows_per_block: int, at_least: int = 1) -> int:
+    """Blocks of at most ``rows_per_block`` rows, and at least ``at_least`` blocks."""
+    return max(at_least, math.ceil(df.count() / rows_per_block))
 
 
 def _top_rows(key_row: np.ndarray, k: int) -> np.ndarray:
@@ -161,7 +162,8 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, query_key: str, index
     q = queries.select(query_key, "embedding", "norm").filter(F.col("norm") > 0)
     i = index.select(index_key, "embedding", "norm", *payload).filter(F.col("norm") > 0)
     qb = query_blocks or _blocks(q, query_block_rows)
-    ib = index_blocks or _blocks(i, index_block_rows)
+    # Enough index blocks that every core has a tile even when queries are few.
+    ib = index_blocks or _blocks(i, index_block_rows, queries.sparkSession.sparkContext.defaultParallelism // qb)
     q = (q.withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int"))
          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
     i = (i.withColumn("_ib", F.pmod(F.xxhash64(index_key), F.lit(ib)).cast("int"))

@@ -74,6 +74,10 @@ class FeatureStore:
     def answers(self) -> str:
         return f"{self.root}/model_answers"
 
+    @property
+    def described(self) -> str:
+        return f"{self.root}/described"
+
     @property
     def features(self) -> str:
         return f"{self.root}/product_ft"
@@ -95,6 +99,8 @@ def publish(described: DataFrame, fs: FeatureStore, version: int | None = None)
     """Write a new numbered version of product_ft; rows of repeated or null Ids go to quarantine."""
     spark = described.sparkSession
     version = version or store.next_version(spark, fs.features)
+    staged = store.write_version(described, fs.described, version)
+    described = spark.read.parquet(staged)
     good, bad = feat.split_by_key(described, "Id")
     store.write_version(bad, fs.quarantine, version)
     path = store.write_version(good, fs.features, version)

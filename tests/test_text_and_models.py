@@ -82,7 +82,9 @@ def test_hashing_embedder_matches_brute_force(spark):
              "a" * 5000 + " b", "x_y-z", "Ünïcödé ΣΑΣ"]
     df = spark.createDataFrame(list(enumerate(texts)), "k long, t string")
     got = {r.k: r for r in emb.embed(df, "k", "t").collect()}
+    native = {r.k: r for r in emb.embed_with_spark(df, "k", "t").collect()}
     for k, text in enumerate(texts):
+        assert (native[k].embedding, native[k].norm) == (got[k].embedding, got[k].norm)
         want = _brute_embed(text)
         if want is None:
             assert got[k].embedding is None and got[k].norm is None
