@@ -100,7 +100,8 @@ def embed(df: DataFrame, key: str | Sequence[str] | None, text: str, embedder=No
                 norms[idx] = [float(np.sqrt(np.dot(v.astype(np.float64), v.astype(np.float64)))) for v in arrays]
             yield pd.DataFrame({"embedding": emb_col, "norm": norms})
 
-    udf = F.pandas_udf(vectors, EMBEDDED)
+    # A model call is costly: keep the optimizer from copying it into several operators.
+    udf = F.pandas_udf(vectors, EMBEDDED).asNondeterministic()
     tmp = "_embedded"
     return (df.withColumn(tmp, udf(F.col(text)))
             .withColumn(out, F.col(f"{tmp}.embedding"))

@@ -191,7 +191,7 @@ def merge_product_feature_changes(spark: SparkSession, source_root: str) -> Data
 def lookup_features_for_reviews(spark: SparkSession, source_root: str) -> DataFrame:
     """Published features for every current review Id; unknown Ids keep nulls."""
     published = _published(spark, source_root, _fs(spark, "lookup"))
-    _, reviews = tiers.current_views(spark, source_root)
+    _, reviews = tiers.current_views(spark, source_root, ["Id"], ["Id"])
     return relational.lookup_features(reviews.select("Id"), published, "Id",
                                       [c for c in relational.FEATURE_COLUMNS if c != "Id"])
 
@@ -264,3 +264,20 @@ def refresh_features(spark: SparkSession, source_root: str, fs: FeatureStore,
 def refresh_features_and_index(spark: SparkSession, source_root: str) -> DataFrame:
     """Entry point: features and index brought up to date with everything delivered."""
     return refresh_features(spark, source_root, _fs(spark, "features_and_index"))
+
+
+# DuckDB SQL stating the labelled spec text of every current silver row.
+SPEC_TEXT_SQL = tiers.CURRENT_SILVER_SQL.replace("SELECT * FROM silver", """
+SELECT Id, car_name, 'Price: ' || coalesce(car_MSRP::VARCHAR, 'None')
+  || ', Car Type: ' || coalesce(car_type, 'None') || ', Color: ' || coalesce(car_color, 'None')
+  || ', Number of Seats: ' || coalesce(car_seats::VARCHAR, 'None') || ', Fuel Type: ' || coalesce(car_fuel_type, 'None')
+  || ', Miles-per-gallon: ' || coalesce(car_MPG::VARCHAR, 'None')
+  || ', Drive Train Type: ' || coalesce(car_drive_train_type, 'None')
+  || ', Towing Capacity: ' || coalesce(car_towing_capacity::VARCHAR, 'None')
+  || ', Reviews: ' || coalesce(car_review, 'None') AS specs
+FROM silver""")
+
+# Review Ids carried by more than one current silver row.
+KEY_VIOLATIONS_SQL = tiers.CURRENT_SILVER_SQL.replace("SELECT * FROM silver", """
+SELECT Id, count(*) AS row_count, list_sort(list(DISTINCT car_name)) AS car_names
+FROM silver GROUP BY Id HAVING count(*) > 1""")

@@ -78,3 +78,17 @@ SELECT reply_id,
        CASE WHEN json_valid(response) THEN json_extract_string(response, '$.choices[0].finish_reason') END AS finish_reason
 FROM model_replies WHERE starts_with(endpoint, 'chat')
 """
+
+# DuckDB SQL stating the per-endpoint failure summary.
+FAILURE_SUMMARY_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN NOT coalesce(json_valid(response), false) THEN false
+                 WHEN endpoint = 'embed-text' THEN coalesce(json_type(response, '$.data[0].embedding') = 'ARRAY', false)
+                 ELSE json_extract_string(response, '$.choices[0].message.content') IS NOT NULL
+            END AS usable
+  FROM model_replies)
+SELECT endpoint, count(*) AS calls, count(*) FILTER (WHERE status_code <> 200) AS failed,
+       count(*) FILTER (WHERE status_code = 200 AND NOT coalesce(usable, false)) AS unusable,
+       count(DISTINCT prompt_hash) AS distinct_prompts, count(*) - count(DISTINCT prompt_hash) AS repeated_calls
+FROM p GROUP BY endpoint
+"""

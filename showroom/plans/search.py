@@ -52,7 +52,7 @@ def knn_join_distinct_car(spark: SparkSession, source_root: str) -> DataFrame:
 def search_in_stock_cars(spark: SparkSession, source_root: str) -> DataFrame:
     """Top-2 indexed rows per request among cars that some current record has in stock."""
     index = features.vector_index(spark, source_root, "in_stock")
-    cars, _ = tiers.current_views(spark, source_root)
+    cars, _ = tiers.current_views(spark, source_root, ["Name__c", "Current_Inventory_c__c"], ["Id"])
     in_stock = cars.filter(F.col("Current_Inventory_c__c") > 0).select(F.col("Name__c").alias("car_name"))
     candidates = index.join(in_stock, "car_name", "left_semi")
     return request_hits(spark, source_root, candidates).select("request_id", *HIT_COLUMNS)
@@ -266,3 +266,10 @@ def nightly_refresh(spark: SparkSession, source_root: str, root: str) -> DataFra
 def nightly_recommendation_refresh(spark: SparkSession, source_root: str) -> DataFrame:
     """The whole nightly job from CRM feeds to stored recommendations for every account."""
     return nightly_refresh(spark, source_root, store.job_dir(spark, "nightly"))
+
+
+# DuckDB SQL stating the default exact-name account lookup.
+FIND_ACCOUNTS_SQL = """
+SELECT account_id, FirstName, LastName, Preferences__c, Previous_Buyer__c FROM crm_accounts
+WHERE FirstName = 'Priya' AND LastName = 'O''Neil'
+"""

@@ -160,11 +160,21 @@ def current_car_reviews(spark: SparkSession, source_root: str) -> DataFrame:
     return current_reviews_from(latest)
 
 
-def current_views(spark: SparkSession, source_root: str) -> tuple[DataFrame, DataFrame]:
-    """Current cars and reviews computed in one pass over the feeds (not stored)."""
+def current_views(spark: SparkSession, source_root: str, car_columns: list[str] | None = None,
+                  review_columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Current cars and reviews computed in one pass over the feeds (not stored).
+
+    Naming the columns a report needs keeps the scan and the version merge to
+    those columns.
+    """
     cars, reviews = _sources(spark, source_root)
-    return (current_cars_from(relational.latest_versions(cars.drop("sync_time"))),
-            current_reviews_from(relational.latest_versions(reviews.drop("sync_time"))))
+    car_cols = car_columns or CAR_CURRENT_COLUMNS
+    review_cols = review_columns or REVIEW_CURRENT_COLUMNS
+    version_cols = ["Id", "LastModifiedDate", "IsDeleted"]
+    cars = cars.select(*dict.fromkeys(version_cols + car_cols))
+    reviews = reviews.select(*dict.fromkeys(version_cols + review_cols))
+    return (relational.current_rows(relational.latest_versions(cars), car_cols),
+            relational.current_rows(relational.latest_versions(reviews), review_cols))
 
 
 def current_silver(spark: SparkSession, source_root: str) -> DataFrame:
@@ -184,14 +194,14 @@ def agg_cars_current(spark: SparkSession, source_root: str) -> DataFrame:
 
 def unmatched_reviews_report(spark: SparkSession, source_root: str) -> DataFrame:
     """Current reviews reaching no car, by reason."""
-    cars, reviews = current_views(spark, source_root)
+    cars, reviews = current_views(spark, source_root, ["Name__c"], ["Id", "Car_Name__c"])
     reasons = spark.createDataFrame([(r,) for r in aggregate.UNMATCHED_REASONS], "reason string")
     return aggregate.unmatched_reviews(reviews, cars, reasons)
 
 
 def duplicate_car_names(spark: SparkSession, source_root: str) -> DataFrame:
     """Car names held by more than one current car record."""
-    cars, _ = current_views(spark, source_root)
+    cars, _ = current_views(spark, source_root, ["Id", "Name__c"], ["Id"])
     return aggregate.duplicate_names(cars)
 
 
@@ -255,3 +265,59 @@ SELECT car_name, {_MEAN_SQL} AS average_review_score,
        coalesce(string_agg(DISTINCT car_review, ', ' ORDER BY car_review), '') AS concat_reviews
 FROM ({RAW_JOIN_SQL}) s GROUP BY car_name
 """
+
+_CURRENT_SQL = """
+cars AS (SELECT * FROM car_records
+         QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LastModifiedDate DESC) = 1),
+revs AS (SELECT * FROM car_reviews
+         QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LastModifiedDate DESC) = 1),
+silver AS (SELECT r.Id AS Id, """ + _JOIN_COLUMNS_SQL + """
+           FROM (SELECT * FROM revs WHERE NOT IsDeleted) r
+           JOIN (SELECT * FROM cars WHERE NOT IsDeleted) c ON r.Car_Name__c = c.Name__c
+           WHERE r.Review__c IS NOT NULL AND r.Rating__c IS NOT NULL)
+"""
+
+# Silver rows over the latest live version of every car and review.
+CURRENT_SILVER_SQL = "WITH " + _CURRENT_SQL + "SELECT * FROM silver"
+
+# Gold summary over the current silver rows.
+CURRENT_GOLD_SQL = "WITH " + _CURRENT_SQL + f"""
+SELECT car_name, {_MEAN_SQL} AS average_review_score,
+       coalesce(string_agg(DISTINCT car_review, ', ' ORDER BY car_review), '') AS concat_reviews
+FROM silver GROUP BY car_name
+"""
+
+# Names held by two or more live car records.
+DUPLICATE_NAMES_SQL = "WITH " + _CURRENT_SQL + """
+SELECT Name__c AS car_name, count(*) AS records, list_sort(list(Id)) AS ids
+FROM cars WHERE NOT IsDeleted GROUP BY Name__c HAVING count(*) > 1
+"""
+
+# Reviews, cars and exact mean rating per car type and fuel type over current silver.
+RATING_BY_TYPE_SQL = "WITH " + _CURRENT_SQL + """
+SELECT car_type, car_fuel_type, count(*) AS reviews, count(DISTINCT car_name) AS cars,
+       """ + _MEAN_SQL.replace("car_rating", "car_rating") + """ AS average_rating
+FROM silver GROUP BY car_type, car_fuel_type
+"""
+
+# Rows, distinct texts and digest length of the ten car names with most silver rows.
+DIGEST_LONG_GROUPS_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+top AS (SELECT car_name, count(*) AS n FROM s GROUP BY car_name ORDER BY n DESC, car_name LIMIT 10)
+SELECT t.car_name, t.n AS rows, count(DISTINCT s.car_review) AS distinct_reviews,
+       length(string_agg(DISTINCT s.car_review, ', ' ORDER BY s.car_review)) AS digest_chars
+FROM top t JOIN s USING (car_name) GROUP BY t.car_name, t.n
+"""
+
+# Monthly count of matched (review, car name) pairs delivered before their car.
+REVIEWS_BEFORE_CARS_SQL = """
+WITH pairs AS (SELECT Id, Car_Name__c, min(sync_time) AS first_review FROM car_reviews
+               WHERE Car_Name__c IS NOT NULL GROUP BY Id, Car_Name__c),
+firsts AS (SELECT Name__c, min(sync_time) AS first_car FROM car_records GROUP BY Name__c),
+m AS (SELECT p.*, f.first_car FROM pairs p JOIN firsts f ON p.Car_Name__c = f.Name__c)
+SELECT date_trunc('month', timezone('UTC', first_review))::DATE AS month, count(*) AS matched,
+       count(*) FILTER (WHERE first_review < first_car) AS early,
+       max((epoch_us(first_car) - epoch_us(first_review)) // 86400000000)
+           FILTER (WHERE first_review < first_car)::INTEGER AS max_wait_days
+FROM m GROUP BY 1
+"""
