@@ -59,14 +59,22 @@ def project(df: DataFrame, mapping: Sequence[tuple[str, str | Column]] | Mapping
 
 
 def join_reviews_to_cars(reviews: DataFrame, cars: DataFrame, with_id: bool = True,
-                         condition: Column | None = None) -> DataFrame:
+                         condition: Column | None = None, salts: int = 1) -> DataFrame:
     """Inner join of reviews to cars on exact car name, renamed to silver columns.
 
     Null names match nothing; every row version and replayed copy joins again.
-    Works on batch and streaming inputs alike.
+    Works on batch and streaming inputs alike.  With ``salts > 1`` each review
+    gets a salt from the hash of its Id and each car row is copied once per
+    salt, so one very popular name is joined (and, on streams, its join state
+    kept) by ``salts`` tasks instead of one; the joined rows are the same.
     """
+    if salts > 1:
+        reviews = reviews.withColumn("_salt", F.pmod(F.xxhash64("Id"), F.lit(salts)).cast("int"))
+        cars = cars.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     r, c = reviews.alias("r"), cars.alias("c")
     on = F.col("r.Car_Name__c") == F.col("c.Name__c")
+    if salts > 1:
+        on = on & (F.col("r._salt") == F.col("c._salt"))
     if condition is not None:
         on = on & condition
     cols = [F.col("r.Id").alias("Id")] if with_id else []
