@@ -89,7 +89,8 @@ UNMATCHED_REASONS = ("null_car_name", "case_or_blank", "unknown_car")
 
 
 def _fold(c: Column) -> Column:
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Trim surrounding Unicode white space and lower-case."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def unmatched_reviews(reviews: DataFrame, cars: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -139,3 +140,15 @@ def reviews_before_cars(reviews: DataFrame, cars: DataFrame) -> DataFrame:
                  F.max(F.when(early, F.floor(wait_us / F.lit(86_400_000_000)))).alias("max_wait_days"))
             .select("month", F.col("matched").cast("long"), F.col("early").cast("long"),
                     F.col("max_wait_days").cast("int")))
+
+
+def request_waits(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per channel and UTC month of submission: requests, and how long they waited to reach
+    the dealer (median, 95th percentile and longest, in minutes)."""
+    wait_min = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(60_000_000.0)
+    q = F.percentile_approx(wait_min, [0.5, 0.95], accuracy)
+    return (requests.groupBy("channel", utc_month(F.col("submitted_at")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"), F.max(wait_min).alias("max_wait_minutes"))
+            .select("channel", "month", F.col("requests").cast("long"),
+                    F.col("_q")[0].alias("p50_wait_minutes"), F.col("_q")[1].alias("p95_wait_minutes"),
+                    "max_wait_minutes"))

@@ -273,3 +273,10 @@ FIND_ACCOUNTS_SQL = """
 SELECT account_id, FirstName, LastName, Preferences__c, Previous_Buyer__c FROM crm_accounts
 WHERE FirstName = 'Priya' AND LastName = 'O''Neil'
 """
+
+
+def request_response_times(spark: SparkSession, source_root: str) -> DataFrame:
+    """How long buyer requests take to reach the dealer, per channel and month."""
+    from showroom.operators import aggregate
+
+    return aggregate.request_waits(_requests(spark, source_root))
