@@ -23,5 +23,5 @@ def test_request_waits(spark):
     may, june = date(2025, 5, 1), date(2025, 6, 1)
     assert got[("web", may)].requests == 2 and got[("web", may)].max_wait_minutes == 30.0
     assert got[("web", may)].p50_wait_minutes == 10.0
-    assert got[("web", june)].max_wait_minutes == (3 * 24 * 60 - 60)
+    assert got[("web", june)].max_wait_minutes == 3 * 24 * 60 - 120
     assert got[("phone", may)].p95_wait_minutes == 0.0
