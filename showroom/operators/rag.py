@@ -35,8 +35,12 @@ def distinct_texts(requests: DataFrame, text: str) -> DataFrame:
 
 def search_texts(texts: DataFrame, index: DataFrame, k: int, payload: Sequence[str] = ("car_name", "car_MSRP"),
                  embedder=None, distinct_by: str | None = None, **blocks) -> DataFrame:
-    """Top-``k`` hits per distinct text (``text_key, rank, score, Id, *payload``)."""
-    vectors = emb.embed(texts, TEXT_KEY, "query_text", embedder)
+    """Top-``k`` hits per distinct text (``text_key, rank, score, Id, *payload``).
+
+    The query vectors are checkpointed before the search, so the embedding
+    model runs once per text however often the plan reads them.
+    """
+    vectors = emb.embed(texts.select(TEXT_KEY, "query_text"), TEXT_KEY, "query_text", embedder).checkpoint()
     return vector.knn_join(vectors, index, k, TEXT_KEY, "Id", payload, distinct_by, **blocks)
 
 

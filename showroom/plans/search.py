@@ -103,8 +103,10 @@ def search_vectors_filtered(spark: SparkSession, source_root: str, label: int |
 
 def search_documents_for_benchmark(spark: SparkSession, source_root: str, k: int = 5) -> DataFrame:
     """Top-5 documents for every benchmark text, over the whole multilingual corpus."""
-    docs = emb.embed(tables.read_table(spark, source_root, "documents").select("doc_id", "text"), "doc_id", "text")
-    items = emb.embed(tables.read_table(spark, source_root, "benchmark").select("item_id", "text"), "item_id", "text")
+    docs = emb.embed(tables.read_table(spark, source_root, "documents").select("doc_id", "text"),
+                     "doc_id", "text").select("doc_id", "embedding", "norm").checkpoint()
+    items = emb.embed(tables.read_table(spark, source_root, "benchmark").select("item_id", "text"),
+                      "item_id", "text").select("item_id", "embedding", "norm").checkpoint()
     hits = vector.knn_join(items, docs, k, "item_id", "doc_id")
     return hits.select("item_id", "rank", "doc_id", "score")
 
@@ -222,7 +224,7 @@ def _ann_hits(spark: SparkSession, source_root: str, index, cells, centroids, n_
 
     requests = _requests(spark, source_root)
     texts = rag.distinct_texts(requests, "request_text")
-    vectors = emb.embed(texts, rag.TEXT_KEY, "query_text")
+    vectors = emb.embed(texts, rag.TEXT_KEY, "query_text").checkpoint()
     hits = ann.ann_join(vectors, index, cells, centroids, 2, n_probe, rag.TEXT_KEY, "Id", ("car_name", "car_MSRP"))
     return rag.hits_for(requests, "request_id", "request_text", hits).select("request_id", *HIT_COLUMNS)
 
