@@ -18,7 +18,7 @@ from showroom.functions.numeric import mean_half_up
 DIGEST_SEP = ", "
 
 
-def mean_by(value: str, places: int = 2) -> list[Column]:
+def mean_by(value: str) -> list[Column]:
     """Exact sum and count of a rating column, for ``mean_half_up`` after grouping."""
     v = F.col(value).cast("long")
     return [F.sum(v).alias("_sum"), F.count(v).alias("_n")]

@@ -106,9 +106,9 @@ def _quote(text: str) -> str:
 
 def save_table(df: DataFrame, path: str, name: str, comment: str,
                properties: dict[str, str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path``, replacing what was there, and register it."""
+    """Write ``df`` to the new folder ``path`` and register it; an existing folder is an error."""
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     register_table(spark, name, path, comment, properties)
     return spark.read.parquet(path)
 
