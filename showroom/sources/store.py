@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path`` (0 when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
