@@ -44,6 +44,16 @@ def search_texts(texts: DataFrame, index: DataFrame, k: int, payload: Sequence[s
     return vector.knn_join(vectors, index, k, TEXT_KEY, "Id", payload, distinct_by, **blocks)
 
 
+def with_payload(hits: DataFrame, index: DataFrame, columns: Sequence[str],
+                 index_key: str = "Id") -> DataFrame:
+    """Fetch wide index columns (descriptions) for the hits only, by key.
+
+    Searching carries just vectors and keys through the tile shuffle; the few
+    hit rows per text are then joined to the index for their payload.
+    """
+    return hits.join(index.select(index_key, *columns), index_key, "inner")
+
+
 def hits_for(requests: DataFrame, key: str, text: str, hits: DataFrame) -> DataFrame:
     """Hits of each request, through the hash of its text."""
     keyed = requests.filter(F.col(text).isNotNull()).select(key, text_key(F.col(text)).alias(TEXT_KEY))
@@ -78,8 +88,8 @@ def recommend(requests: DataFrame, key: str, text: str, index: DataFrame, backen
     recommendation.
     """
     texts = distinct_texts(requests, text)
-    hits = search_texts(texts, index, k, ("car_name", "automated_description"), embedder, **blocks)
-    contexts = assemble_context(hits, TEXT_KEY)
+    hits = search_texts(texts, index, k, (), embedder, **blocks)
+    contexts = assemble_context(with_payload(hits, index, ("car_name", "automated_description")), TEXT_KEY)
     prompts = (contexts.join(texts, TEXT_KEY, "inner")
                .select(TEXT_KEY, "context",
                        tx.chat_messages(tx.RECOMMENDATION_SYSTEM,

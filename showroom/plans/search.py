@@ -86,8 +86,8 @@ def search_cars_by_text(spark: SparkSession, source_root: str, text: str = DEFAU
     index = features.vector_index(spark, source_root, "search_text")
     query = spark.createDataFrame([(text,)], "query_text string").select(
         rag.text_key(F.col("query_text")).alias(rag.TEXT_KEY), "query_text")
-    hits = rag.search_texts(query, index, k, ("car_name", "car_MSRP", "automated_description"),
-                            query_blocks=1, index_blocks=None)
+    hits = rag.with_payload(rag.search_texts(query, index, k, (), query_blocks=1),
+                            index, ("car_name", "car_MSRP", "automated_description"))
     return hits.select("rank", "score", "Id", "car_name", "car_MSRP", "automated_description")
 
 
@@ -126,8 +126,9 @@ def embed_long_documents(spark: SparkSession, source_root: str) -> DataFrame:
 def assemble_context(spark: SparkSession, source_root: str) -> DataFrame:
     """Each request's top-2 indexed rows as one labelled context text."""
     index = features.vector_index(spark, source_root, "context")
-    hits = request_hits(spark, source_root, index, payload=("car_name", "automated_description"))
-    return rag.assemble_context(hits, "request_id")
+    hits = request_hits(spark, source_root, index, payload=())
+    return rag.assemble_context(rag.with_payload(hits, index, ("car_name", "automated_description")),
+                                "request_id")
 
 
 def render_recommendation_prompt(spark: SparkSession, source_root: str) -> DataFrame:
