@@ -90,10 +90,13 @@ def recommend(requests: DataFrame, key: str, text: str, index: DataFrame, backen
     texts = distinct_texts(requests, text)
     hits = search_texts(texts, index, k, (), embedder, **blocks)
     contexts = assemble_context(with_payload(hits, index, ("car_name", "automated_description")), TEXT_KEY)
+    # One row per distinct text; checkpointed so the search behind it runs once
+    # although the model step reads it twice (to call, then to attach answers).
     prompts = (contexts.join(texts, TEXT_KEY, "inner")
                .select(TEXT_KEY, "context",
                        tx.chat_messages(tx.RECOMMENDATION_SYSTEM,
-                                        recommendation_prompt(F.col("context"), F.col("query_text"))).alias("messages")))
+                                        recommendation_prompt(F.col("context"), F.col("query_text"))).alias("messages"))
+               .checkpoint())
     answered = (models.generate_once(prompts, backend, cache_path, "messages", temperature, max_tokens)
                 .select(TEXT_KEY, "context", F.col("completion").alias("recommendation"), "error"))
     keyed = requests.select(key, F.col(text).alias("buyer_preference"),

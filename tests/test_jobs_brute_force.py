@@ -49,3 +49,28 @@ def test_knn_join_requests_matches_numpy(spark, data_dir):
     for r in sorted(search.knn_join_requests(spark, folder).collect(), key=lambda r: (r.request_id, r.rank)):
         got.setdefault(r.request_id, []).append((r.Id, r.score))
     assert got == want
+
+
+def test_recommendations_follow_the_hits_and_the_prompt(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    recs = {r.request_id: r for r in search.recommend_for_requests(spark, folder).collect()}
+    index = {r.Id: r for r in features.vector_index(spark, folder, "rec_check")
+             .select("Id", "car_name", "automated_description").collect()}
+    hits = {}
+    for h in sorted(search.knn_join_requests(spark, folder).collect(), key=lambda h: (h.request_id, h.rank)):
+        hits.setdefault(h.request_id, []).append(h)
+    requests = tiers.tables.read_table(spark, folder, "buyer_requests").collect()
+    assert len(recs) == len(requests)
+    for req in requests:
+        rec = recs[req.request_id]
+        assert rec.buyer_preference == req.request_text
+        if req.request_id not in hits:
+            assert rec.context is None and rec.recommendation is None
+            continue
+        context = "\n\n".join(f"Car {h.rank}: {h.car_name}\n{index[h.Id].automated_description}"
+                              for h in hits[req.request_id])
+        assert rec.context == context
+        prompt = ("Car descriptions:\n" + context + "\n\nBuyer preferences: " + req.request_text
+                  + "\n\nName the best car for this buyer and say why.")
+        assert rec.recommendation == " ".join(prompt.split()[:128])
+        assert rec.error is None
