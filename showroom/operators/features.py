@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from showroom.operators import embedding as emb
 
-CHANGE_TYPES = ("insert", "update_preimage", "update_postimage", "delete")
+# Row-level change kinds of the feed, in the order a merge applies them.
+CHANGE_TYPES = ("delete", "update_preimage", "update_postimage", "insert")
 INDEX_STATES = ("fresh", "stale", "missing", "orphaned")
 
 

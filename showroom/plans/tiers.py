@@ -210,9 +210,6 @@ def rating_by_car_type(spark: SparkSession, source_root: str) -> DataFrame:
     return aggregate.rating_by_type(current_silver(spark, source_root))
 
 
-def gold_from_silver(silver: DataFrame) -> DataFrame:
-    return aggregate.summarize(silver)
-
 
 
 # --- SQL that states the batch results, for tests against DuckDB ------------
