@@ -152,3 +152,32 @@ def request_waits(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select("channel", "month", F.col("requests").cast("long"),
                     F.col("_q")[0].alias("p50_wait_minutes"), F.col("_q")[1].alias("p95_wait_minutes"),
                     "max_wait_minutes"))
+
+
+def feed_health(feed: DataFrame, key: str = "Id", version: str = "LastModifiedDate",
+                deleted: str = "IsDeleted", delivered: str = "sync_time", late_days: int = 30) -> DataFrame:
+    """Per UTC month of delivery, how a CRM sync feed behaves.
+
+    rows: rows delivered; copies: rows repeating a (key, version) delivered before (or in
+    the same delivery); new_records: first versions of keys; edits: later versions;
+    deletions: versions that delete; late: versions first delivered more than
+    ``late_days`` after they were made.  Everything is computed with aggregations that
+    reduce map-side, so a key or a version replayed very many times stays cheap.
+    """
+    rows = feed.groupBy(utc_month(F.col(delivered)).alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+    versions = feed.groupBy(key, version).agg(
+        F.min(delivered).alias("_first"), F.max(F.col(deleted).cast("int")).alias("_deleted"))
+    first_version = feed.groupBy(key).agg(F.min(version).alias("_min_version"))
+    late_us = F.lit(late_days * 86_400_000_000)
+    per_version = (versions.join(first_version, key)
+                   .groupBy(utc_month(F.col("_first")).alias("month"))
+                   .agg(F.count(F.lit(1)).alias("_versions"),
+                        F.count_if(F.col(version) == F.col("_min_version")).alias("new_records"),
+                        F.count_if(F.col(version) > F.col("_min_version")).alias("edits"),
+                        F.count_if(F.col("_deleted") == 1).alias("deletions"),
+                        F.count_if(F.unix_micros("_first") - F.unix_micros(version) > late_us).alias("late")))
+    return (rows.join(per_version, "month", "left")
+            .select("month", F.col("rows").cast("long"),
+                    (F.col("rows") - F.coalesce(F.col("_versions"), F.lit(0))).cast("long").alias("copies"),
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("new_records", "edits", "deletions", "late")]))

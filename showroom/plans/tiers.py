@@ -318,3 +318,9 @@ SELECT date_trunc('month', timezone('UTC', first_review))::DATE AS month, count(
            FILTER (WHERE first_review < first_car)::INTEGER AS max_wait_days
 FROM m GROUP BY 1
 """
+
+
+def review_feed_health(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per month of delivery: rows, replayed copies, new reviews, edits, deletions and late versions."""
+    reviews = tables.read_table(spark, source_root, "car_reviews")
+    return aggregate.feed_health(reviews.select("Id", "LastModifiedDate", "IsDeleted", "sync_time"))

@@ -25,3 +25,16 @@ def test_request_waits(spark):
     assert got[("web", may)].p50_wait_minutes == 10.0
     assert got[("web", june)].max_wait_minutes == 3 * 24 * 60 - 120
     assert got[("phone", may)].p95_wait_minutes == 0.0
+
+
+def test_feed_health(spark):
+    d = lambda days: T0 + timedelta(days=days)
+    # Made-up sync feed rows: a replayed copy, an edit, a deletion and a late version.
+    rows = [("A", d(0), False, d(0)), ("A", d(0), False, d(0)), ("A", d(0), False, d(1)),
+            ("A", d(2), False, d(3)), ("B", d(-60), False, d(1)), ("B", d(5), True, d(5))]
+    df = spark.createDataFrame(rows, "Id string, LastModifiedDate timestamp, IsDeleted boolean, sync_time timestamp")
+    got = {r.month: r for r in aggregate.feed_health(df).collect()}
+    may, june = date(2025, 5, 1), date(2025, 6, 1)
+    assert (got[may].rows, got[may].copies, got[may].new_records) == (2, 1, 1)
+    j = got[june]
+    assert (j.rows, j.copies, j.new_records, j.edits, j.deletions, j.late) == (4, 1, 1, 2, 1, 1)
