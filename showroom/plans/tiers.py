@@ -324,3 +324,22 @@ def review_feed_health(spark: SparkSession, source_root: str) -> DataFrame:
     """Per month of delivery: rows, replayed copies, new reviews, edits, deletions and late versions."""
     reviews = tables.read_table(spark, source_root, "car_reviews")
     return aggregate.feed_health(reviews.select("Id", "LastModifiedDate", "IsDeleted", "sync_time"))
+
+
+# Monthly health of the review sync feed: rows, copies, new records, edits, deletions, late versions.
+REVIEW_FEED_HEALTH_SQL = """
+WITH v AS (SELECT Id, LastModifiedDate, min(sync_time) AS f, max(IsDeleted::INTEGER) AS del
+           FROM car_reviews GROUP BY Id, LastModifiedDate),
+m AS (SELECT Id, min(LastModifiedDate) AS mv FROM car_reviews GROUP BY Id),
+pv AS (SELECT date_trunc('month', timezone('UTC', f))::DATE AS month, count(*) AS versions,
+              count(*) FILTER (WHERE v.LastModifiedDate = m.mv) AS new_records,
+              count(*) FILTER (WHERE v.LastModifiedDate > m.mv) AS edits,
+              count(*) FILTER (WHERE del = 1) AS deletions,
+              count(*) FILTER (WHERE epoch_us(f) - epoch_us(v.LastModifiedDate) > 30 * 86400000000) AS late
+       FROM v JOIN m USING (Id) GROUP BY 1),
+r AS (SELECT date_trunc('month', timezone('UTC', sync_time))::DATE AS month, count(*) AS rows
+      FROM car_reviews GROUP BY 1)
+SELECT r.month, r.rows, r.rows - coalesce(pv.versions, 0) AS copies, coalesce(pv.new_records, 0) AS new_records,
+       coalesce(pv.edits, 0) AS edits, coalesce(pv.deletions, 0) AS deletions, coalesce(pv.late, 0) AS late
+FROM r LEFT JOIN pv USING (month)
+"""
