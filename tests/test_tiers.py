@@ -3,7 +3,6 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import as_multiset, duckdb_rows
 from showroom.operators import aggregate, relational
