@@ -11,6 +11,7 @@ FEATURES = ("Id string, car_name string, car_MSRP double, car_type string, car_c
 
 
 def feature_row(id_, price=100.0, text="nice", mpg=30):
+    """A made-up described row for the tests."""
     return (id_, "Alpha", price, "SUV", "red", 5, "Gas", mpg, "AWD", 0, "ok", text)
 
 

@@ -12,6 +12,8 @@ from showroom.streaming import pipeline
 
 T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
+# Cars and reviews below are made up for the tests.
+
 
 def car(id_, name, price="20000.00", stock=3, sync=0, deleted=False, modified=0, mpg=30):
     return (id_, name, Decimal(price), stock, "SUV", "Rival", "red", 5, "Gas", mpg, "AWD", 1500, deleted,
