@@ -343,3 +343,35 @@ SELECT r.month, r.rows, r.rows - coalesce(pv.versions, 0) AS copies, coalesce(pv
        coalesce(pv.edits, 0) AS edits, coalesce(pv.deletions, 0) AS deletions, coalesce(pv.late, 0) AS late
 FROM r LEFT JOIN pv USING (month)
 """
+
+
+_FOLD_SQL = "lower(regexp_replace({c}, '^[\\s\\v\\x{{85}}\\p{{Z}}]+|[\\s\\v\\x{{85}}\\p{{Z}}]+$', '', 'g'))"
+
+# Current reviews that reach no current car, by reason; every reason is listed.
+UNMATCHED_REVIEWS_SQL = "WITH " + _CURRENT_SQL + """,
+live_cars AS (SELECT DISTINCT Name__c FROM cars WHERE NOT IsDeleted),
+folded AS (SELECT DISTINCT """ + _FOLD_SQL.format(c="Name__c") + """ AS f FROM live_cars),
+unmatched AS (SELECT * FROM revs WHERE NOT IsDeleted
+              AND (Car_Name__c IS NULL OR Car_Name__c NOT IN (SELECT Name__c FROM live_cars))),
+tagged AS (SELECT CASE WHEN Car_Name__c IS NULL THEN 'null_car_name'
+                       WHEN """ + _FOLD_SQL.format(c="Car_Name__c") + """ IN (SELECT f FROM folded) THEN 'case_or_blank'
+                       ELSE 'unknown_car' END AS reason FROM unmatched),
+reasons AS (SELECT unnest(['null_car_name', 'case_or_blank', 'unknown_car']) AS reason)
+SELECT reasons.reason, count(tagged.reason) AS reviews
+FROM reasons LEFT JOIN tagged ON reasons.reason = tagged.reason GROUP BY reasons.reason
+"""
+
+# Latest live version of every car record, timestamps as UTC wall-clock time.
+CURRENT_CARS_SQL = "WITH " + _CURRENT_SQL + """
+SELECT Id, Name__c, MSRP_c__c, Current_Inventory_c__c, Car_Type_c__c, Primary_Competitor_c__c, Color_c__c,
+       Seats_c__c, Fuel_Type_c__c, MPG_c__c, Drive_Train_Type_c__c, Towing_Capacity_c__c,
+       timezone('UTC', LastModifiedDate) AS LastModifiedDate
+FROM cars WHERE NOT IsDeleted
+"""
+
+# Latest live version of every review, timestamps as UTC wall-clock time.
+CURRENT_REVIEWS_SQL = "WITH " + _CURRENT_SQL + """
+SELECT Id, Name, Car_Name__c, Rating__c, Review__c, timezone('UTC', CreatedDate) AS CreatedDate,
+       timezone('UTC', LastModifiedDate) AS LastModifiedDate
+FROM revs WHERE NOT IsDeleted
+"""
