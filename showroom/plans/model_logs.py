@@ -92,3 +92,12 @@ SELECT endpoint, count(*) AS calls, count(*) FILTER (WHERE status_code <> 200) A
        count(DISTINCT prompt_hash) AS distinct_prompts, count(*) - count(DISTINCT prompt_hash) AS repeated_calls
 FROM p GROUP BY endpoint
 """
+
+# DuckDB SQL stating the embeddings read from logged embedding replies.
+EMBEDDING_VECTORS_SQL = """
+WITH e AS (SELECT reply_id,
+                  CASE WHEN json_valid(response)
+                       THEN try_cast(json_extract(response, '$.data[0].embedding') AS FLOAT[]) END AS embedding
+           FROM model_replies WHERE endpoint = 'embed-text')
+SELECT reply_id, embedding, len(embedding)::INTEGER AS dim FROM e
+"""

@@ -283,3 +283,16 @@ def request_response_times(spark: SparkSession, source_root: str) -> DataFrame:
     from showroom.operators import aggregate
 
     return aggregate.request_waits(_requests(spark, source_root))
+
+
+# DuckDB SQL stating the top-5 label-3 vectors nearest to the first stored vector.
+VECTORS_FILTERED_SQL = """
+WITH q AS (SELECT embedding::DOUBLE[] AS v FROM embeddings ORDER BY vec_id LIMIT 1),
+s AS (SELECT e.vec_id,
+             floor(list_dot_product(e.embedding::DOUBLE[], q.v)
+                   / (sqrt(list_dot_product(e.embedding::DOUBLE[], e.embedding::DOUBLE[]))
+                      * sqrt(list_dot_product(q.v, q.v))) * 1e6 + 0.5) / 1e6 AS score
+      FROM embeddings e, q WHERE e.label = 3)
+SELECT (row_number() OVER (ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM s WHERE score IS NOT NULL QUALIFY rank <= 5
+"""
