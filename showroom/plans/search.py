@@ -296,3 +296,23 @@ s AS (SELECT e.vec_id,
 SELECT (row_number() OVER (ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM s WHERE score IS NOT NULL QUALIFY rank <= 5
 """
+
+
+def _hashing_embedding_sql(table: str, key: str, text: str) -> str:
+    """DuckDB SQL of the stand-in embedder over ``table``: 64 MD5-bucket token counts and their norm."""
+    return f"""
+WITH r AS (SELECT {key} AS k, {text} AS t FROM {table}),
+tok AS (SELECT k, unnest(regexp_extract_all(lower(t), '[\\p{{L}}\\p{{N}}]+')) AS w FROM r WHERE t IS NOT NULL),
+c AS (SELECT k, (('0x' || substr(md5(w), 1, 8))::BIGINT % 64)::INTEGER AS b, count(*) AS n FROM tok GROUP BY 1, 2),
+p AS (SELECT k, list(struct_pack(b := b, n := n)) AS pairs, sum(n * n) AS sq FROM c GROUP BY k)
+SELECT r.k AS {key},
+       CASE WHEN r.t IS NOT NULL THEN list_transform(range(64), lambda i: coalesce(list_sum(list_transform(
+            list_filter(coalesce(p.pairs, []), lambda x: x.b = i), lambda x: x.n)), 0)::FLOAT) END AS embedding,
+       CASE WHEN r.t IS NOT NULL THEN sqrt(coalesce(p.sq, 0)::DOUBLE) END AS norm
+FROM r LEFT JOIN p USING (k)
+"""
+
+
+# DuckDB SQL stating the stand-in embeddings of buyer requests and of documents.
+REQUEST_EMBEDDINGS_SQL = _hashing_embedding_sql("buyer_requests", "request_id", "request_text")
+DOCUMENT_EMBEDDINGS_SQL = _hashing_embedding_sql("documents", "doc_id", "text")
