@@ -316,3 +316,15 @@ FROM r LEFT JOIN p USING (k)
 # DuckDB SQL stating the stand-in embeddings of buyer requests and of documents.
 REQUEST_EMBEDDINGS_SQL = _hashing_embedding_sql("buyer_requests", "request_id", "request_text")
 DOCUMENT_EMBEDDINGS_SQL = _hashing_embedding_sql("documents", "doc_id", "text")
+
+# DuckDB SQL stating the top-5 documents for every benchmark text.
+BENCHMARK_SEARCH_SQL = f"""
+WITH d AS ({DOCUMENT_EMBEDDINGS_SQL}),
+q AS ({_hashing_embedding_sql("benchmark", "item_id", "text")}),
+s AS (SELECT q.item_id, d.doc_id,
+             floor(list_dot_product(q.embedding::DOUBLE[], d.embedding::DOUBLE[]) / (q.norm * d.norm) * 1e6 + 0.5)
+               / 1e6 AS score
+      FROM q, d WHERE q.norm > 0 AND d.norm > 0)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM s QUALIFY rank <= 5
+"""
