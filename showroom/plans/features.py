@@ -266,17 +266,35 @@ def refresh_features_and_index(spark: SparkSession, source_root: str) -> DataFra
     return refresh_features(spark, source_root, _fs(spark, "features_and_index"))
 
 
-# DuckDB SQL stating the labelled spec text of every current silver row.
-SPEC_TEXT_SQL = tiers.CURRENT_SILVER_SQL.replace("SELECT * FROM silver", """
-SELECT Id, car_name, 'Price: ' || coalesce(car_MSRP::VARCHAR, 'None')
+_SPECS_SQL = """'Price: ' || coalesce(car_MSRP::VARCHAR, 'None')
   || ', Car Type: ' || coalesce(car_type, 'None') || ', Color: ' || coalesce(car_color, 'None')
   || ', Number of Seats: ' || coalesce(car_seats::VARCHAR, 'None') || ', Fuel Type: ' || coalesce(car_fuel_type, 'None')
   || ', Miles-per-gallon: ' || coalesce(car_MPG::VARCHAR, 'None')
   || ', Drive Train Type: ' || coalesce(car_drive_train_type, 'None')
   || ', Towing Capacity: ' || coalesce(car_towing_capacity::VARCHAR, 'None')
-  || ', Reviews: ' || coalesce(car_review, 'None') AS specs
+  || ', Reviews: ' || coalesce(car_review, 'None')"""
+
+# DuckDB SQL stating the labelled spec text of every current silver row.
+SPEC_TEXT_SQL = tiers.CURRENT_SILVER_SQL.replace("SELECT * FROM silver", f"""
+SELECT Id, car_name, {_SPECS_SQL} AS specs
 FROM silver""")
 
+# White space as the stand-in generator splits words: ASCII white space, the
+# information separators, NEL, and the Unicode space, line and paragraph separators.
+_WHITE_SPACE_RE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]+"
+
+# DuckDB SQL stating the described rows (spec text, a blank line, the first 256 words of the prompt).
+DESCRIBED_SQL = tiers.CURRENT_SILVER_SQL.replace("SELECT * FROM silver", f"""
+SELECT Id, car_name, car_MSRP::DOUBLE AS car_MSRP, car_type, car_color, car_seats, car_fuel_type, car_MPG AS car_mpg,
+       car_drive_train_type, car_towing_capacity, car_review,
+       specs || chr(10) || chr(10) || array_to_string(list_slice(list_filter(regexp_split_to_array(
+           'Describe the strengths of this car and the buyers who would love it.' || chr(10) || chr(10)
+           || 'Specifications: ' || specs, '{_WHITE_SPACE_RE}'), lambda w: w <> ''), 1, 256), ' ') AS automated_description
+FROM (SELECT *, {_SPECS_SQL} AS specs FROM silver)""")
+
+# DuckDB SQL stating the published feature table: described rows whose Id occurs once.
+PUBLISHED_SQL = f"SELECT * FROM ({DESCRIBED_SQL}) QUALIFY count(*) OVER (PARTITION BY Id) = 1"
+
 # Review Ids carried by more than one current silver row.
 KEY_VIOLATIONS_SQL = tiers.CURRENT_SILVER_SQL.replace("SELECT * FROM silver", """
 SELECT Id, count(*) AS row_count, list_sort(list(DISTINCT car_name)) AS car_names

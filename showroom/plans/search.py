@@ -328,3 +328,37 @@ s AS (SELECT q.item_id, d.doc_id,
 SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
 FROM s QUALIFY rank <= 5
 """
+
+
+_SCORED_PAIRS_SQL = f"""
+WITH pub AS ({features.PUBLISHED_SQL}),
+e AS ({_hashing_embedding_sql("pub", "Id", "automated_description")}),
+idx AS (SELECT e.Id, pub.car_name, pub.car_MSRP, e.embedding, e.norm FROM e JOIN pub USING (Id)),
+q AS ({REQUEST_EMBEDDINGS_SQL}),
+s AS (SELECT q.request_id, idx.Id, idx.car_name, idx.car_MSRP,
+             floor(list_dot_product(q.embedding::DOUBLE[], idx.embedding::DOUBLE[]) / (q.norm * idx.norm) * 1e6 + 0.5)
+               / 1e6 AS score
+      FROM q, idx WHERE q.norm > 0 AND idx.norm > 0)
+"""
+
+# DuckDB SQL stating the exact top-2 indexed rows for every buyer request.
+KNN_REQUESTS_SQL = _SCORED_PAIRS_SQL + """
+SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, Id))::INTEGER AS rank, score,
+       Id, car_name, car_MSRP
+FROM s QUALIFY rank <= 2
+"""
+
+# DuckDB SQL stating the exact top-2 distinct cars (each car's best row) for every buyer request.
+KNN_DISTINCT_CAR_SQL = _SCORED_PAIRS_SQL + """,
+best AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY request_id, car_name ORDER BY score DESC, Id) = 1)
+SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, Id))::INTEGER AS rank, score,
+       Id, car_name, car_MSRP
+FROM best QUALIFY rank <= 2
+"""
+
+# DuckDB SQL stating how often each car is among the top-2 hits of buyer requests.
+HITS_BY_CAR_SQL = f"""
+SELECT car_name, count(*) AS hits, count(DISTINCT request_id) AS requests,
+       count(*) FILTER (WHERE rank = 1) AS first_places
+FROM ({KNN_REQUESTS_SQL}) GROUP BY car_name
+"""
