@@ -330,17 +330,25 @@ FROM s QUALIFY rank <= 5
 """
 
 
-_SCORED_PAIRS_SQL = f"""
+def _scored_pairs_sql(candidates: str = "TRUE") -> str:
+    return f"""
 WITH pub AS ({features.PUBLISHED_SQL}),
 e AS ({_hashing_embedding_sql("pub", "Id", "automated_description")}),
-idx AS (SELECT e.Id, pub.car_name, pub.car_MSRP, e.embedding, e.norm FROM e JOIN pub USING (Id)),
+idx AS (SELECT e.Id, pub.car_name, pub.car_MSRP, pub.automated_description, e.embedding, e.norm
+        FROM e JOIN pub USING (Id)),
+stock AS (SELECT DISTINCT Name__c FROM (SELECT * FROM car_records
+          QUALIFY row_number() OVER (PARTITION BY Id ORDER BY LastModifiedDate DESC) = 1)
+          WHERE NOT IsDeleted AND Current_Inventory_c__c > 0),
 q AS ({REQUEST_EMBEDDINGS_SQL}),
-s AS (SELECT q.request_id, idx.Id, idx.car_name, idx.car_MSRP,
+s AS (SELECT q.request_id, idx.Id, idx.car_name, idx.car_MSRP, idx.automated_description,
              floor(list_dot_product(q.embedding::DOUBLE[], idx.embedding::DOUBLE[]) / (q.norm * idx.norm) * 1e6 + 0.5)
                / 1e6 AS score
-      FROM q, idx WHERE q.norm > 0 AND idx.norm > 0)
+      FROM q, idx WHERE q.norm > 0 AND idx.norm > 0 AND ({candidates}))
 """
 
+
+_SCORED_PAIRS_SQL = _scored_pairs_sql()
+
 # DuckDB SQL stating the exact top-2 indexed rows for every buyer request.
 KNN_REQUESTS_SQL = _SCORED_PAIRS_SQL + """
 SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, Id))::INTEGER AS rank, score,
@@ -362,3 +370,37 @@ SELECT car_name, count(*) AS hits, count(DISTINCT request_id) AS requests,
        count(*) FILTER (WHERE rank = 1) AS first_places
 FROM ({KNN_REQUESTS_SQL}) GROUP BY car_name
 """
+
+# DuckDB SQL stating the exact top-2 per request among cars some current record has in stock.
+IN_STOCK_SQL = _scored_pairs_sql("idx.car_name IN (SELECT Name__c FROM stock)") + """
+SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, Id))::INTEGER AS rank, score,
+       Id, car_name, car_MSRP
+FROM s QUALIFY rank <= 2
+"""
+
+_CONTEXTS_SQL = _SCORED_PAIRS_SQL + """,
+top AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, Id) AS rank FROM s QUALIFY rank <= 2),
+ctx AS (SELECT request_id, string_agg('Car ' || rank || ': ' || car_name || chr(10) || automated_description,
+                                      chr(10) || chr(10) ORDER BY rank) AS context
+        FROM top GROUP BY request_id)
+"""
+
+# DuckDB SQL stating each request's context: its top-2 rows, labelled, in rank order.
+CONTEXT_SQL = _CONTEXTS_SQL + "SELECT request_id, context FROM ctx"
+
+_PROMPT_SQL = """'Car descriptions:' || chr(10) || ctx.context || chr(10) || chr(10) || 'Buyer preferences: '
+    || r.request_text || chr(10) || chr(10) || 'Name the best car for this buyer and say why.'"""
+
+# DuckDB SQL stating the recommendation prompt of every request with a context.
+PROMPT_SQL = _CONTEXTS_SQL + f"""
+SELECT r.request_id, {_PROMPT_SQL} AS prompt FROM buyer_requests r JOIN ctx USING (request_id)
+"""
+
+# DuckDB SQL stating every request's recommendation from the stand-in generator (first 128 words).
+RECOMMENDATIONS_SQL = _CONTEXTS_SQL + f"""
+SELECT r.request_id, r.request_text AS buyer_preference, ctx.context,
+       CASE WHEN ctx.context IS NOT NULL THEN array_to_string(list_slice(list_filter(regexp_split_to_array(
+           {_PROMPT_SQL}, '{features._WHITE_SPACE_RE}'), lambda w: w <> ''), 1, 128), ' ') END AS recommendation,
+       NULL::VARCHAR AS error
+FROM buyer_requests r LEFT JOIN ctx USING (request_id)
+"""
