@@ -11,18 +11,28 @@ from __future__ import annotations
 
 import json
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    A session on one machine that names none gets a scratch folder; on a cluster
+    that is an error, since executors could not reach it.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+        if not path and (sc.master == "local" or sc.master.startswith("local[")):
+            path = tempfile.mkdtemp(prefix="showroom-state-")
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
