@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showroom.llm import mixing, near_duplicates, privacy, tokens, toxicity
-from showroom.llm.labelled import training_sample
+from showroom.llm.labelled import fit
 from showroom.sources import store, tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose worst passage scores below the limit for toxicity."""
     labels = spark.read.parquet(tables.table_path(folder, "labels"))
-    model = toxicity.train(training_sample(docs, labels, "toxic"))
+    model = fit(docs, labels, "toxic", toxicity.train)
     scored = toxicity.score(docs, model, out="_toxicity")
     return scored.where(f"_toxicity < {toxicity.TOXIC_FROM}").select(*docs.columns)
 

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showroom.session import ship_package
@@ -179,7 +179,7 @@ def element_sets(docs: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs ``a, b`` whose texts are similar, by their full sets of elements."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = element_sets(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    sets = element_sets(docs.join(wanted, "doc_id", "left_semi"))
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("of_b")), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -189,9 +189,10 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFr
 def components(links: DataFrame) -> DataFrame:
     """``id, class_id`` for every id in the links ``a, b``; a class is named by its smallest id.
 
-    In each round every id moves to the one beside it that comes first in a new
-    random order, and links inside one place vanish.  That shrinks any graph, long
-    chains too, by a constant share.  Tables of a round are checkpointed.
+    In each round every id moves to the one beside it that comes first, and links
+    inside one place vanish.  By their own order in the first two rounds, which ends
+    stars around a smallest id; then in a new random order each time, which shrinks
+    any graph, long chains too, by a constant share.  Tables of a round are checkpointed.
     """
     store.shared_dir(links.sparkSession)
     links = links.where("a <> b").select("a", "b").distinct().checkpoint()
@@ -199,11 +200,14 @@ def components(links: DataFrame) -> DataFrame:
     turn = 0
     while not links.isEmpty():
         turn += 1
+
+        def first(column: str) -> Column:
+            order = F.lit(0).cast("long") if turn <= 2 else F.xxhash64(F.lit(turn), column)
+            return F.struct(order.alias("order"), F.col(column).alias("id"))
+
         both = links.union(links.select("b", "a"))
-        step = (both.groupBy(F.col("a").alias("at"))
-                .agg(F.least(F.min(F.struct(F.xxhash64(F.lit(turn), "b").alias("order"), F.col("b").alias("id"))),
-                             F.struct(F.xxhash64(F.lit(turn), "at").alias("order"), F.col("at").alias("id")))["id"].alias("to"))
-                .checkpoint())
+        step = (both.groupBy(F.col("a").alias("at")).agg(F.min(first("b")).alias("beside"))
+                .select("at", F.least("beside", first("at"))["id"].alias("to")).checkpoint())
         moved = (moved.join(step, F.col("place") == F.col("at"), "left")
                  .select("id", F.coalesce("to", "place").alias("place")).checkpoint())
         links = (links.join(step.select(F.col("at").alias("a"), F.col("to").alias("a2")), "a")
@@ -253,7 +257,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILAR_FROM) -> DataF
               .where(could_be(F.col("n1"), F.col("n2"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
               .distinct().join(to_leader, ["a", "b"], "left_anti").checkpoint())
     if not across.isEmpty():
-        classes = components(links.union(similar_pairs(across, docs, threshold)))
+        classes = components(classes.toDF("a", "b").union(similar_pairs(across, docs, threshold)))
     return (signed.select("doc_id", "set1", "set2", "n").join(first, ["set1", "set2", "n"], "left")
             .join(classes.withColumnRenamed("id", "first_id"), "first_id", "left")
             .select("doc_id", F.coalesce("class_id", "first_id", "doc_id").alias("class_id")))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showroom.llm.labelled import held_out, training_sample
+from showroom.llm.labelled import fit, held_out
 from showroom.session import ship_package
 from showroom.sources import tables
 
@@ -144,7 +144,7 @@ def score(df: DataFrame, model: QualityModel, text: str = "text", out: str = "sc
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document after learning from the labels that are not held out."""
-    model = train(training_sample(docs, labels, "quality"))
+    model = fit(docs, labels, "quality", train)
     scored = score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))

@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Pieces, and token pairs, that a Python worker remembers.
-REMEMBERED_PIECES = 400_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 400_000
 
 
 class Vocabulary:
