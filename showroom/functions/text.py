@@ -136,9 +136,18 @@ _EMBED_REPLY = T.StructType([
 ])
 
 
+def _json_object(response: Column, schema: T.StructType) -> Column:
+    """A body that is exactly one valid JSON object, else null.
+
+    The parser stops after the first value of a text.  Read as the only element of
+    an array, a body with anything behind its last brace is no longer valid.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), response, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.try_element_at(parsed, F.lit(1)))
+
+
 def _first_choice(response: Column) -> Column:
-    parsed = F.from_json(response, _CHAT_REPLY)
-    return F.try_element_at(parsed["choices"], F.lit(1))
+    return F.try_element_at(_json_object(response, _CHAT_REPLY)["choices"], F.lit(1))
 
 
 def completion_text(response: Column) -> Column:
@@ -152,8 +161,7 @@ def finish_reason(response: Column) -> Column:
 
 def embedding_vector(response: Column) -> Column:
     """First item's embedding of an embedding reply; null for a missing or malformed body."""
-    parsed = F.from_json(response, _EMBED_REPLY)
-    return F.try_element_at(parsed["data"], F.lit(1))["embedding"]
+    return F.try_element_at(_json_object(response, _EMBED_REPLY)["data"], F.lit(1))["embedding"]
 
 
 def embedding_request(text: Column) -> Column:

@@ -241,24 +241,38 @@ def refresh_features(spark: SparkSession, source_root: str, fs: FeatureStore,
     """Describe new silver rows, publish a new feature version and bring the index in step.
 
     Only prompts without a stored answer reach the model, and only new or edited
-    descriptions are embedded.  A run with nothing new writes no new version.
+    descriptions are embedded.  An index version has the number of the feature
+    version that it reflects, so a run after a stop sees what is still to be done,
+    wherever the stop was.  A run with nothing new writes nothing.
     """
     described = describe(silver_rows(spark, source_root, delivered_until), models.ExtractiveChat(), fs.answers)
-    previous = store.latest_version(spark, fs.features)
-    if previous is None:
-        published = publish(described, fs)
-        return write_index(feat.build_index(published), fs)
-    old = store.read_version(spark, fs.features, previous)
-    good, _ = feat.split_by_key(described, "Id")
-    feed_version = previous + 1
-    feed = feat.change_feed(old, good, "Id", version=feed_version)
-    store.write_version(feed, fs.changes, feed_version)
-    feed = store.read_version(spark, fs.changes, feed_version)
-    if feed.isEmpty():
-        return store.read_version(spark, fs.index)
-    publish(described, fs, feed_version)
-    index = store.read_version(spark, fs.index)
-    return write_index(feat.sync_index(index, feed), fs)
+    published = store.latest_version(spark, fs.features)
+    if published is None:
+        publish(described, fs, 1)
+        published = 1
+    else:
+        good, bad = feat.split_by_key(described, "Id")
+        feed = feat.change_feed(store.read_version(spark, fs.features, published), good, "Id", version=published + 1).checkpoint()
+        held = store.read_version(spark, fs.quarantine)
+        if not feed.isEmpty() or not bad.exceptAll(held).isEmpty() or not held.exceptAll(bad).isEmpty():
+            published += 1
+            store.write_version(feed, fs.changes, published)
+            publish(described, fs, published)
+    features = store.read_version(spark, fs.features, published)
+    indexed = store.latest_version(spark, fs.index)
+    if indexed is None:
+        store.write_version(feat.build_index(features), fs.index, published)
+    elif indexed != published:
+        feed = feat.change_feed(store.read_version(spark, fs.features, indexed), features, "Id", version=published)
+        store.write_version(feat.sync_index(store.read_version(spark, fs.index, indexed), feed), fs.index, published)
+    else:
+        return store.read_version(spark, fs.index, indexed)
+    index = store.read_version(spark, fs.index, published)
+    states = spark.createDataFrame([(s,) for s in feat.INDEX_STATES], "state string")
+    lagging = feat.index_status(features, index, states).where("state <> 'fresh' and keys > 0").collect()
+    if lagging:
+        raise RuntimeError(f"the index does not follow the features: {lagging}")
+    return index
 
 
 def refresh_features_and_index(spark: SparkSession, source_root: str) -> DataFrame:

@@ -42,8 +42,8 @@ def ingest_car_reviews(spark: SparkSession, source_root: str) -> DataFrame:
 
 def _bronze(spark: SparkSession, source_root: str, job: str) -> pipeline.TierPaths:
     paths = _paths(spark, job)
-    pipeline.ingest(spark, source_root, "car_records", paths, "cars_raw")
-    pipeline.ingest(spark, source_root, "car_reviews", paths, "car_review_raw")
+    pipeline.ingest(spark, source_root, "car_records", paths, "cars_raw", register=False)
+    pipeline.ingest(spark, source_root, "car_reviews", paths, "car_review_raw", register=False)
     return paths
 
 

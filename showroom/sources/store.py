@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -91,22 +92,35 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def register_table(spark: SparkSession, name: str, path: str, comment: str,
-                   properties: dict[str, str] | None = None) -> None:
+                   properties: dict[str, str] | None = None, schema: T.StructType | None = None) -> None:
     """Register a Parquet folder as table ``name`` with a comment and properties.
 
-    The table is external: dropping the catalog entry never removes its data.
+    The table is external: dropping the catalog entry never removes its data.  A
+    table that exists with the same columns is moved in one step, so readers
+    always find it.  ``schema`` is needed where the folder has no file yet.
     Properties can be changed later with ``set_properties``.
     """
     if not _NAME.match(name):
         raise ValueError(f"bad table name {name!r}")
     props = properties or {}
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
-    spark.sql(
-        f"CREATE TABLE {name} USING parquet LOCATION {_quote(path)} COMMENT {_quote(comment)}"
-        + (f" TBLPROPERTIES ({prop_sql})" if prop_sql else "")
-    )
+    schema = schema or spark.read.parquet(path).schema
+    columns = [(f.name, f.dataType.simpleString()) for f in schema]
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(path)}")
+        set_properties(spark, name, {"comment": comment, **props})
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({', '.join(f'`{c}` {kind}' for c, kind in columns)}) USING parquet "
+                  f"LOCATION {_quote(path)} COMMENT {_quote(comment)}")
+        if props:
+            set_properties(spark, name, props)
     write_text(spark, f"{path}/_table.json", json.dumps(
         {"name": name, "comment": comment, "properties": props}, sort_keys=True))
 

@@ -5,7 +5,7 @@ import os
 from helpers import as_multiset
 from showroom.operators import features as feat
 from showroom.operators import models, rag
-from showroom.plans import features
+from showroom.plans import features, tiers
 from showroom.sources import store, tables
 from showroom.streaming import pipeline
 from showroom.streaming.requests import stream_recommendations
@@ -45,3 +45,44 @@ def test_streamed_requests_are_answered_once(spark, data_dir, scratch):
     batch = rag.recommend(tables.read_table(spark, folder, "buyer_requests"), "request_id", "request_text", index,
                           models.ExtractiveChat(), fs.answers).collect()
     assert as_multiset(got) == as_multiset(batch)
+
+
+def test_refresh_after_a_stop_at_any_write(spark, data_dir, scratch, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    fresh = as_multiset(features.index_current_rows(spark, folder, features.FeatureStore(f"{scratch}/fresh")).collect())
+    write = store.write_version
+    for first_run_done in (False, True):
+        for allowed in range(5):
+            fs = features.FeatureStore(f"{scratch}/stopped-{first_run_done}-{allowed}")
+            if first_run_done:
+                features.refresh_features(spark, folder, fs, features.EARLIER_VERSION_CUTOFF)
+            left = [allowed]
+
+            def stopping(df, path, version):
+                if not left[0]:
+                    raise KeyboardInterrupt
+                left[0] -= 1
+                return write(df, path, version)
+
+            monkeypatch.setattr(store, "write_version", stopping)
+            try:
+                features.refresh_features(spark, folder, fs)
+            except KeyboardInterrupt:
+                pass
+            monkeypatch.setattr(store, "write_version", write)
+            assert as_multiset(features.refresh_features(spark, folder, fs).collect()) == fresh
+
+
+def test_feeds_that_have_not_delivered(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    paths = pipeline.TierPaths(f"{scratch}/tiers")
+    for name in ("car_records", "car_reviews"):
+        os.makedirs(f"{scratch}/source/{name}.parquet")
+    tables.read_table(spark, folder, "car_records").write.mode("append").parquet(f"{scratch}/source/car_records.parquet")
+    assert pipeline.refresh_tiers(spark, f"{scratch}/source", paths).count() == 0
+    tables.read_table(spark, folder, "car_reviews").write.mode("append").parquet(f"{scratch}/source/car_reviews.parquet")
+    got = pipeline.refresh_tiers(spark, f"{scratch}/source", paths)
+    assert as_multiset(got.collect()) == as_multiset(tiers.refresh_car_tiers(spark, folder).collect())
+    where = spark.sql("describe formatted cars_raw").where("col_name = 'Location'").first()[1]
+    tiers.stream_rule_metrics(spark, folder)
+    assert spark.sql("describe formatted cars_raw").where("col_name = 'Location'").first()[1] == where

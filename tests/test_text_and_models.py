@@ -135,3 +135,13 @@ def test_extractive_chat_uses_last_user_message():
     msgs = [{"role": "system", "content": "s"}, {"role": "user", "content": "first one"},
             {"role": "assistant", "content": "x"}, {"role": "user", "content": " a b\n c d "}]
     assert answer(msgs, 0.0, 3) == "a b c"
+
+
+def test_bodies_that_are_not_one_json_object_are_null(spark):
+    chat, embedding = '{"choices":[{"message":{"content":"ok"}}]}', '{"data":[{"embedding":[1.0]}]}'
+    # Made up for the test: a valid body, and the same body spoilt in four ways.
+    bodies = [(f(chat), f(embedding)) for f in (str, lambda b: b + " tail", lambda b: b + "," + b,
+                                                lambda b: b.replace('"', "'"), lambda b: f"[{b}]")]
+    df = spark.createDataFrame(bodies + [(None, None)], "chat string, embedding string")
+    got = df.select(tx.completion_text(F.col("chat")), tx.embedding_vector(F.col("embedding"))).collect()
+    assert [tuple(r) for r in got] == [("ok", [1.0])] + [(None, None)] * 5
