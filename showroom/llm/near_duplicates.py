@@ -9,8 +9,9 @@ documents agree in a coordinate with the chance of their weighted similarity.
 
 Documents with the same elements are one from the start.  The rest meet where a
 band of their signatures is equal.  In each such bucket all are compared to its
-first document; what is then still apart is compared across the parts.  Pairs
-count only if their similarity, computed from the texts, reaches the threshold,
+first document.  What is then still apart is compared across the parts, but only
+where two texts share enough of their differences to that document.  Pairs count
+only if their similarity, computed from the texts, reaches the threshold,
 and linked documents form a class.
 """
 
@@ -176,14 +177,59 @@ def element_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, elements array<long>")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Those of the pairs ``a, b`` whose texts are similar, by their full sets of elements."""
+def with_elements(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with the elements of both texts as ``of_a`` and ``of_b``."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = element_sets(docs.join(wanted, "doc_id", "left_semi"))
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("of_a")), "a")
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("of_b")), "b"))
+
+
+def is_similar(shared: Column, n1: Column, n2: Column, threshold: float) -> Column:
+    """Whether sets of ``n1`` and ``n2`` elements with ``shared`` in common reach the threshold."""
+    return shared >= threshold * (n1 + n2 - shared) - 1e-9
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs ``a, b`` whose texts are similar, by their full sets of elements."""
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return with_elements(pairs, docs).where(is_similar(shared, F.size("of_a"), F.size("of_b"), threshold)).select("a", "b")
+
+
+def pairs_beside(near: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a < b`` of different parts that can be similar, among documents beside one leader.
+
+    ``near`` has ``a`` (the leader), ``b`` (a document beside it) and ``part``.  Most
+    pairs are ruled out by what each text changes against the leader: the elements
+    that only one of the two has.  Texts ``x`` and ``y`` differ in all their changes
+    but the common ones.  So if ``x`` is not similar to the leader, it can be similar
+    to ``y`` only if it has more than about half of the changes of ``y`` too.
+    Changes that no other part has are never common.  Of the rest, the rarest are
+    looked up, as many as must hold a common one.  No similar pair is lost.
+    """
+    apart = (1 - threshold) / (1 + threshold)
+    changed = F.concat(F.array_except("of_b", "of_a"), F.array_except("of_a", "of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    beside = (with_elements(near, docs)
+              .select(F.col("a").alias("leader"), F.col("b").alias("id"), "part", F.size("of_b").alias("n"),
+                      (~is_similar(shared, F.size("of_a"), F.size("of_b"), threshold)).alias("far"),
+                      (F.size("of_b") - F.size("of_a")).alias("longer"), changed.alias("changed"))
+              .withColumn("changes", F.size("changed")).checkpoint())
+    single = beside.select("leader", "id", "part", F.explode("changed").alias("change"))
+    common = (single.groupBy("leader", "change").agg(F.count(F.lit(1)).alias("many"), F.min("part").alias("p1"), F.max("part").alias("p2"))
+              .where("p1 <> p2").select("leader", "change", "many"))
+    rarest = (single.drop("part").join(common, ["leader", "change"]).groupBy("leader", "id")
+              .agg(F.array_sort(F.collect_list(F.struct("many", "change")))["change"].alias("rarest")))
+    needed = F.floor((F.col("changes") - apart * F.col("longer")) / 2) + 1
+    known = (beside.drop("changed").join(rarest, ["leader", "id"]).withColumn("usable", F.size("rarest"))
+             .withColumn("looked_up", F.greatest(F.col("usable") - needed + 1, F.lit(0)).cast("int")).drop("longer"))
+    sides = known.select("*", F.posexplode("rarest").alias("at", "change")).drop("rarest").checkpoint()
+    x, y = sides.where("far").alias("x"), sides.where("at < looked_up").alias("y")
+    must_share = F.col("x.changes") + F.col("y.changes") - apart * (F.col("x.n") + F.col("y.n"))
+    return (x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.change") == F.col("y.change"))
+                   & (F.col("x.part") != F.col("y.part")) & (2 * F.least("x.usable", "y.usable") >= must_share - 1e-9)
+                   & (F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n") - 1e-9))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -237,7 +283,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILAR_FROM) -> DataF
     buckets = members.join(leaders, ["band", "hash"])
 
     def could_be(n1, n2):
-        return F.least(n1, n2) >= threshold * F.greatest(n1, n2)
+        return F.least(n1, n2) >= threshold * F.greatest(n1, n2) - 1e-9
 
     to_leader = (buckets.where((F.col("doc_id") != F.col("leader.doc_id")) & could_be(F.col("n"), F.col("leader.n")))
                  .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint())
@@ -245,17 +291,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILAR_FROM) -> DataF
 
     classes = components(links)
     placed = (buckets.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .select("band", "hash", "doc_id", "n", F.coalesce("class_id", "doc_id").alias("part")))
-    parts = placed.groupBy("band", "hash", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    apart = (parts.alias("x").join(parts.alias("y"), ["band", "hash"])
-             .where("x.part < y.part").where(f"x.most >= {threshold} * y.least and y.most >= {threshold} * x.least")
-             .select("band", "hash", F.col("x.part").alias("part1"), F.col("y.part").alias("part2")))
-    across = (apart.join(placed.select("band", "hash", F.col("part").alias("part1"), F.col("doc_id").alias("a"),
-                                       F.col("n").alias("n1")), ["band", "hash", "part1"])
-              .join(placed.select("band", "hash", F.col("part").alias("part2"), F.col("doc_id").alias("b"),
-                                  F.col("n").alias("n2")), ["band", "hash", "part2"])
-              .where(could_be(F.col("n1"), F.col("n2"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-              .distinct().join(to_leader, ["a", "b"], "left_anti").checkpoint())
+              .select("band", "hash", F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"),
+                      F.coalesce("class_id", "doc_id").alias("part")))
+    mixed = (placed.where("a <> b").groupBy("band", "hash").agg(F.min("part").alias("p1"), F.max("part").alias("p2"))
+             .where("p1 <> p2").select("band", "hash"))
+    near = placed.where("a <> b").join(mixed, ["band", "hash"], "left_semi").select("a", "b", "part").distinct()
+    across = pairs_beside(near, docs, threshold).join(to_leader, ["a", "b"], "left_anti").checkpoint()
     if not across.isEmpty():
         classes = components(classes.toDF("a", "b").union(similar_pairs(across, docs, threshold)))
     return (signed.select("doc_id", "set1", "set2", "n").join(first, ["set1", "set2", "n"], "left")

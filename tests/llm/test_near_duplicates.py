@@ -61,6 +61,47 @@ def test_classes_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(brute_force(rows).values()))
 
 
+def edited_families(rng):
+    """Made up for the test: texts with replaced, dropped and added words, some edited again, so many are just not similar."""
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    rows = []
+    for size in (60, 150):
+        texts = [[word() for _ in range(size)]]
+        for c in range(70):
+            text = list(texts[0] if c % 3 else rng.choice(texts))
+            for _ in range(rng.randrange(1, size // 20)):
+                at = rng.randrange(len(text))
+                text[at:at + rng.choice((0, 1, 1, 1, 2, 6))] = [word()] * rng.choice((0, 1, 1, 1))
+            texts.append(text)
+        rows += [(len(rows) + i, " ".join(t)) for i, t in enumerate(texts)]
+    return rows
+
+
+def test_no_similar_pair_beside_a_leader_is_ruled_out(spark):
+    rows = edited_families(random.Random(5))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    sets = {i: elements(t) for i, t in rows}
+    similar = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    near = spark.createDataFrame([(leader, i, i) for leader in (0, 71) for i in range(leader + 1, leader + 71)],
+                                 "a long, b long, part long").coalesce(2)
+    got = {(r.a, r.b) for r in nd.pairs_beside(near, docs, 0.8).collect()}
+    wanted, others = set(), 0
+    for leader in (0, 71):
+        for a, b in combinations(range(leader + 1, leader + 71), 2):
+            if not (similar(leader, a) and similar(leader, b)):
+                others += 1
+                if similar(a, b):
+                    wanted.add((a, b))
+    assert wanted and wanted <= got
+    assert len(got) < others / 2
+
+
+def test_classes_of_edited_families_match_brute_force(spark):
+    rows = edited_families(random.Random(6))
+    got = nd.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2))
+    assert {r.doc_id: r.class_id for r in got.collect()} == brute_force(rows)
+
+
 def test_a_chain_is_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     got = {r.id: r.class_id for r in nd.components(links).collect()}
