@@ -225,9 +225,11 @@ def pairs_beside(near: DataFrame, docs: DataFrame, threshold: float) -> DataFram
              .withColumn("looked_up", F.greatest(F.col("usable") - needed + 1, F.lit(0)).cast("int")).drop("longer"))
     sides = known.select("*", F.posexplode("rarest").alias("at", "change")).drop("rarest").checkpoint()
     x, y = sides.where("far").alias("x"), sides.where("at < looked_up").alias("y")
+    # Both lists have one order, so after the first common change only what follows it can be common too.
+    still_common = F.least(F.col("x.usable") - F.col("x.at"), F.col("y.usable") - F.col("y.at"))
     must_share = F.col("x.changes") + F.col("y.changes") - apart * (F.col("x.n") + F.col("y.n"))
     return (x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.change") == F.col("y.change"))
-                   & (F.col("x.part") != F.col("y.part")) & (2 * F.least("x.usable", "y.usable") >= must_share - 1e-9)
+                   & (F.col("x.part") != F.col("y.part")) & (2 * still_common >= must_share - 1e-9)
                    & (F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n") - 1e-9))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
