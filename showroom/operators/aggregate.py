@@ -45,6 +45,31 @@ def summarize(df: DataFrame, key: str = "car_name", rating: str = "car_rating",
     )
 
 
+def summarize_texts(texts: DataFrame) -> DataFrame:
+    """``summarize`` from one or more rows per (car name, text) with rating sum ``_sum`` and count ``_n``."""
+    agg = texts.groupBy("car_name").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.collect_set("car_review").alias("_texts"))
+    return agg.select(
+        "car_name",
+        mean_half_up(F.col("_sum"), F.col("_n")).alias("average_review_score"),
+        digest(F.col("_texts")).alias("concat_reviews"))
+
+
+def summarize_matched(reviews: DataFrame, cars: DataFrame) -> DataFrame:
+    """``summarize`` over reviews joined to cars by name, without joining every review.
+
+    Reviews are reduced to one row per (car name, text) and cars to one per name before
+    the join, so the reviews of a very popular car never meet in one task.  A review
+    counts once for every car row of its name, as in the full join.
+    """
+    texts = reviews.groupBy("car_name", "car_review").agg(*mean_by("car_rating"))
+    names = cars.groupBy("car_name").agg(F.count(F.lit(1)).alias("_cars"))
+    joined = texts.join(names, "car_name")
+    return summarize_texts(joined.select(
+        "car_name", "car_review", (F.col("_sum") * F.col("_cars")).alias("_sum"),
+        (F.col("_n") * F.col("_cars")).alias("_n")))
+
+
 def hottest_digests(silver: DataFrame, n: int = 10, key: str = "car_name",
                     text: str = "car_review") -> DataFrame:
     """The ``n`` keys with most rows (ties by key), their distinct texts and digest length.

@@ -107,9 +107,18 @@ def expectation_report_car_360(spark: SparkSession, source_root: str) -> DataFra
     return relational.expectation_report(relational.join_reviews_to_cars(reviews, cars))
 
 
+def _named_reviews(reviews: DataFrame) -> DataFrame:
+    return relational.project(reviews, [("car_name", "Car_Name__c"), *relational.CAR_360_FROM_REVIEW])
+
+
+def _car_names(cars: DataFrame) -> DataFrame:
+    return relational.project(cars, [("car_name", "Name__c")])
+
+
 def summarize_sources(spark: SparkSession, source_root: str) -> DataFrame:
     """Mean rating and digest per car straight from the raw join, without rules."""
-    return aggregate.summarize(join_cars_reviews_batch(spark, source_root))
+    cars, reviews = _sources(spark, source_root)
+    return aggregate.summarize_matched(_named_reviews(reviews), _car_names(cars))
 
 
 def review_digest_long_groups(spark: SparkSession, source_root: str) -> DataFrame:
@@ -189,7 +198,8 @@ def current_car_360(spark: SparkSession, source_root: str) -> DataFrame:
 
 def agg_cars_current(spark: SparkSession, source_root: str) -> DataFrame:
     """Gold summary over the current state of both feeds."""
-    return aggregate.summarize(current_silver(spark, source_root))
+    cars, reviews = current_views(spark, source_root, ["Name__c"], ["Car_Name__c", "Rating__c", "Review__c"])
+    return aggregate.summarize_matched(relational.expect_or_drop(_named_reviews(reviews)), _car_names(cars))
 
 
 def unmatched_reviews_report(spark: SparkSession, source_root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from helpers import as_multiset, duckdb_rows
 from showroom.operators import aggregate, relational
 from showroom.plans import tiers
-from showroom.sources import tables
+from showroom.sources import store, tables
 from showroom.streaming import pipeline
 
 T0 = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -138,6 +138,52 @@ def test_incremental_gold_equals_recompute(spark, scratch):
         assert as_multiset(inc) == as_multiset(full)
 
 
+def test_incremental_gold_resumes_and_writes_only_touched_names(spark, scratch, monkeypatch):
+    paths = pipeline.TierPaths(f"{scratch}/tiers")
+    source = f"{scratch}/source"
+    _write_arrival(spark, source, "car_records", cars_df(spark, [car("C1", "Alpha"), car("C2", "Beta")]), 0)
+    write = store.write_version
+    arrivals = [[review("R1", "Alpha", 4, "b"), review("R2", "Beta", 2, "a")], [review("R3", "Alpha", 1, "a")]]
+    for n, (rows, stopped_table) in enumerate(zip(arrivals, ["car_texts", "agg_cars_incremental"])):
+        _write_arrival(spark, source, "car_reviews", reviews_df(spark, rows), n)
+        pipeline.ingest(spark, source, "car_records", paths, "cars_raw", register=False)
+        pipeline.ingest(spark, source, "car_reviews", paths, "car_review_raw", register=False)
+        silver = pipeline.build_silver(spark, paths)
+
+        def stopping(df, path, version, stopped_table=stopped_table):
+            if path.endswith(stopped_table):
+                raise RuntimeError("stopped")
+            return write(df, path, version)
+
+        monkeypatch.setattr(store, "write_version", stopping)
+        with pytest.raises(Exception, match="stopped"):
+            pipeline.incremental_gold(spark, paths)
+        monkeypatch.setattr(store, "write_version", write)
+        got = pipeline.incremental_gold(spark, paths)
+        assert as_multiset(got.collect()) == as_multiset(aggregate.summarize(silver).collect())
+    newest = store.read_version(spark, paths.table("agg_cars_incremental"))
+    assert [r.car_name for r in newest.collect()] == ["Alpha"]
+
+
+def test_summary_reduces_reviews_before_the_join(spark):
+    cars = cars_df(spark, [car("C1", "Alpha"), car("C2", "Alpha"), car("C3", "Beta"), car("C4", None)])
+    reviews = reviews_df(spark, [
+        review("R1", "Alpha", 5, "same"), review("R2", "Alpha", 2, "same"), review("R3", "Alpha", None, "unrated"),
+        review("R4", "Beta", None, None), review("R5", None, 3, "no car"), review("R6", "Gamma", 3, "unknown")])
+    full = aggregate.summarize(relational.join_reviews_to_cars(reviews, cars))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = aggregate.summarize_matched(tiers._named_reviews(reviews), tiers._car_names(cars))
+        plan = got._jdf.queryExecution().sparkPlan().toString()
+        assert as_multiset(got.collect()) == as_multiset(full.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Plans print the last step first: the grouping by name and text stands below the join.
+    below = plan[plan.index("SortMergeJoin"):]
+    assert "partial_sum" in below and "car_review" in below[below.index("partial_sum") - 200:below.index("partial_sum")]
+
+
 def test_stream_rule_metrics_equal_batch_report(spark, scratch):
     source = f"{scratch}/source"
     paths = pipeline.TierPaths(f"{scratch}/tiers")
