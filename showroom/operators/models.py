@@ -15,10 +15,12 @@ stored answer), and reuses stored answers on later runs.
 from __future__ import annotations
 
 import json
+import math
 import time
 import urllib.request
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -79,9 +81,12 @@ def _plain_messages(value) -> Messages:
 
 
 def generate(df: DataFrame, backend, messages: str = "messages", temperature: float = 0.0,
-             max_tokens: int = 256, retries: int = 2, backoff_s: float = 0.5) -> DataFrame:
+             max_tokens: int = 256, retries: int = 2, backoff_s: float = 0.5, in_flight: int = 8) -> DataFrame:
     """One chat completion per row, adding ``completion`` and ``error``.
 
+    Each task keeps up to ``in_flight`` calls waiting for the model at once, so the
+    callable that a backend's ``client()`` returns must be safe to share by threads.
+
     A row whose call still fails after ``retries`` retries gets a null
     completion and the error text; other rows are unaffected and the job never
     fails for one bad row.  Select only the columns the call needs before this
@@ -93,22 +98,23 @@ def generate(df: DataFrame, backend, messages: str = "messages", temperature: fl
 
     def run(batches):
         call = backend.client()
-        for pdf in batches:
-            completions, errors = [], []
-            for value in pdf[messages]:
-                out, err = None, None
-                for attempt in range(retries + 1):
-                    try:
-                        out, err = call(_plain_messages(value), temperature, max_tokens), None
-                        break
-                    except Exception as exc:
-                        err = f"{type(exc).__name__}: {exc}"
-                        if attempt < retries:
-                            time.sleep(backoff_s * (2 ** attempt))
-                completions.append(out)
-                errors.append(err)
-            yield pdf.assign(completion=pd.Series(completions, dtype=object),
-                             error=pd.Series(errors, dtype=object))
+
+        def answer(value) -> tuple[str | None, str | None]:
+            error = None
+            for attempt in range(retries + 1):
+                try:
+                    return call(_plain_messages(value), temperature, max_tokens), None
+                except Exception as exc:
+                    error = f"{type(exc).__name__}: {exc}"
+                    if attempt < retries:
+                        time.sleep(backoff_s * (2 ** attempt))
+            return None, error
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                answers = list(pool.map(answer, pdf[messages]))
+                yield pdf.assign(completion=pd.Series([a[0] for a in answers], index=pdf.index, dtype=object),
+                                 error=pd.Series([a[1] for a in answers], index=pdf.index, dtype=object))
 
     return df.mapInPandas(run, schema)
 
@@ -120,30 +126,41 @@ def prompt_hash(backend, messages: str, temperature: float, max_tokens: int):
     return F.sha2(F.concat(F.lit(params + "\n"), F.to_json(F.col(messages))), 256)
 
 
+# Answers are committed after this many calls, so a job that fails loses no more than these.
+CALLS_PER_COMMIT = 1_000_000
+
+
 def generate_once(df: DataFrame, backend, cache_path: str, messages: str = "messages",
-                  temperature: float = 0.0, max_tokens: int = 256, retries: int = 2) -> DataFrame:
+                  temperature: float = 0.0, max_tokens: int = 256, retries: int = 2,
+                  calls_per_commit: int = CALLS_PER_COMMIT) -> DataFrame:
     """Add ``completion`` and ``error`` to every row, calling the model once per distinct prompt.
 
-    Answers are appended to the table at ``cache_path`` (one folder per run) and
-    read back from there, so repeated prompts, retried tasks and later runs all
-    see the same stored answer.  Failed calls are returned but not kept as
-    answers, so a later run tries them again.
+    Answers are appended to the table at ``cache_path`` (one folder per
+    ``calls_per_commit`` calls) and read back from there, so repeated prompts,
+    retried tasks and later runs all see the same stored answer, and a run after a
+    failure asks only for what is missing.  Failed calls are returned but not kept
+    as answers, so a later run tries them again.
     """
     spark = df.sparkSession
-    hashed = df.withColumn("prompt_hash", prompt_hash(backend, messages, temperature, max_tokens))
-    prompts = hashed.select("prompt_hash", messages).dropDuplicates(["prompt_hash"])
-    have_cache = store.exists(spark, cache_path) and bool(store.list_dirs(spark, cache_path))
-    if have_cache:
-        prompts = prompts.join(_answers(spark, cache_path).select("prompt_hash"), "prompt_hash", "left_anti")
-    run_path = f"{cache_path}/run={uuid.uuid4().hex}"
-    (generate(prompts, backend, messages, temperature, max_tokens, retries)
-     .select("prompt_hash", "completion", "error")
-     .write.mode("overwrite").parquet(run_path))
+    run = uuid.uuid4().hex
+    # Rows and open prompts are stored first: both are read several times below.
+    rows_path, open_path = f"{cache_path}/_rows-{run}", f"{cache_path}/_open-{run}"
+    df.withColumn("prompt_hash", prompt_hash(backend, messages, temperature, max_tokens)).write.parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
+    (rows.select("prompt_hash", messages).dropDuplicates(["prompt_hash"])
+     .join(_answers(spark, cache_path).select("prompt_hash"), "prompt_hash", "left_anti")
+     .write.parquet(open_path))
+    prompts = spark.read.parquet(open_path)
+    commits = max(1, math.ceil(prompts.count() / calls_per_commit))
+    written = [f"{cache_path}/run={run}-{n}" for n in range(commits)]
+    for n, path in enumerate(written):
+        part = prompts.where(F.pmod(F.xxhash64("prompt_hash"), F.lit(commits)) == n)
+        (generate(part, backend, messages, temperature, max_tokens, retries)
+         .select("prompt_hash", "completion", "error").write.parquet(path))
     answers = _answers(spark, cache_path).withColumn("error", F.lit(None).cast("string"))
-    failed = (spark.read.parquet(run_path).filter(F.col("error").isNotNull())
+    failed = (spark.read.parquet(*written).filter(F.col("error").isNotNull())
               .select("prompt_hash", F.lit(None).cast("string").alias("completion"), "error"))
-    results = answers.unionByName(failed)
-    return hashed.join(results, "prompt_hash", "left")
+    return rows.join(answers.unionByName(failed), "prompt_hash", "left")
 
 
 def _answers(spark, cache_path: str) -> DataFrame:

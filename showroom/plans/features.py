@@ -96,13 +96,20 @@ class FeatureStore:
 
 
 def publish(described: DataFrame, fs: FeatureStore, version: int | None = None) -> DataFrame:
-    """Write a new numbered version of product_ft; rows of repeated or null Ids go to quarantine."""
+    """Write a new numbered version of product_ft and its changes since the version before.
+
+    Rows of repeated or null Ids go to quarantine.
+    """
     spark = described.sparkSession
     version = version or store.next_version(spark, fs.features)
     staged = store.write_version(described, fs.described, version)
     described = spark.read.parquet(staged)
     good, bad = feat.split_by_key(described, "Id")
     store.write_version(bad, fs.quarantine, version)
+    previous = store.latest_version(spark, fs.features)
+    if previous is not None:
+        feed = feat.change_feed(store.read_version(spark, fs.features, previous), good, "Id", version=version)
+        store.write_version(feed, fs.changes, version)
     path = store.write_version(good, fs.features, version)
     store.register_table(spark, "product_ft", path, FEATURE_TABLE_DESCRIPTION,
                          {"primary_key": "Id", "change_feed": "enabled", "version": str(version)})
@@ -175,17 +182,20 @@ def product_feature_key_violations(spark: SparkSession, source_root: str) -> Dat
 def product_features_change_feed(spark: SparkSession, source_root: str) -> DataFrame:
     """Changes from the feature version of rows delivered until the cutoff to the current one."""
     fs = _fs(spark, "change_feed")
-    old, new = _two_versions(spark, source_root, fs)
-    return feat.change_feed(old, new, "Id", version=2)
+    _two_versions(spark, source_root, fs)
+    return store.read_version(spark, fs.changes)
 
 
 def merge_product_feature_changes(spark: SparkSession, source_root: str) -> DataFrame:
-    """The earlier feature version with the change feed merged in."""
+    """The earlier feature version with the change feed merged in, stored as a version of its own."""
     fs = _fs(spark, "merge_changes")
-    old, new = _two_versions(spark, source_root, fs)
-    feed = feat.change_feed(old, new, "Id", version=2)
-    store.write_version(feed, fs.changes, 2)
-    return feat.apply_changes(old, store.read_version(spark, fs.changes, 2), "Id")
+    old, _ = _two_versions(spark, source_root, fs)
+    return merge_changes(old, store.read_version(spark, fs.changes), fs)
+
+
+def merge_changes(stored: DataFrame, feed: DataFrame, fs: FeatureStore) -> DataFrame:
+    """Merge a change feed by Id into ``stored`` and keep the result as the newest feature version."""
+    return store.add_version(feat.apply_changes(stored, feed, "Id"), fs.features)
 
 
 def lookup_features_for_reviews(spark: SparkSession, source_root: str) -> DataFrame:
@@ -197,10 +207,7 @@ def lookup_features_for_reviews(spark: SparkSession, source_root: str) -> DataFr
 
 
 def write_index(index: DataFrame, fs: FeatureStore) -> DataFrame:
-    spark = index.sparkSession
-    version = store.next_version(spark, fs.index)
-    store.write_version(index, fs.index, version)
-    return store.read_version(spark, fs.index, version)
+    return store.add_version(index, fs.index)
 
 
 def index_current_rows(spark: SparkSession, source_root: str, fs: FeatureStore) -> DataFrame:
@@ -221,10 +228,9 @@ def build_vector_index(spark: SparkSession, source_root: str) -> DataFrame:
 def sync_vector_index(spark: SparkSession, source_root: str) -> DataFrame:
     """The index of the earlier feature version, synced through the change feed."""
     fs = _fs(spark, "sync_index")
-    old, new = _two_versions(spark, source_root, fs)
+    old, _ = _two_versions(spark, source_root, fs)
     old_index = write_index(feat.build_index(old), fs)
-    feed = feat.change_feed(old, new, "Id", version=2)
-    return write_index(feat.sync_index(old_index, feed), fs)
+    return write_index(feat.sync_index(old_index, store.read_version(spark, fs.changes)), fs)
 
 
 def vector_index_status(spark: SparkSession, source_root: str) -> DataFrame:
@@ -256,7 +262,6 @@ def refresh_features(spark: SparkSession, source_root: str, fs: FeatureStore,
         held = store.read_version(spark, fs.quarantine)
         if not feed.isEmpty() or not bad.exceptAll(held).isEmpty() or not held.exceptAll(bad).isEmpty():
             published += 1
-            store.write_version(feed, fs.changes, published)
             publish(described, fs, published)
     features = store.read_version(spark, fs.features, published)
     indexed = store.latest_version(spark, fs.index)

@@ -157,10 +157,11 @@ def recommend_accounts(spark: SparkSession, accounts: DataFrame, index: DataFram
 
 
 def recommend_for_accounts(spark: SparkSession, source_root: str) -> DataFrame:
-    """A recommendation for every CRM account from its stored preference."""
+    """A recommendation for every CRM account from its stored preference, kept as a table."""
     fs = features.FeatureStore(store.job_dir(spark, "recommend_accounts"))
     index = features.index_current_rows(spark, source_root, fs)
-    return recommend_accounts(spark, _accounts(spark, source_root), index, fs.answers)
+    recs = recommend_accounts(spark, _accounts(spark, source_root), index, fs.answers)
+    return store.add_version(recs, f"{fs.root}/recommendations")
 
 
 def find_accounts_by_name(spark: SparkSession, source_root: str, first: str = DEFAULT_FIRST_NAME,
@@ -260,10 +261,7 @@ def nightly_refresh(spark: SparkSession, source_root: str, root: str) -> DataFra
     fs = features.FeatureStore(f"{root}/features")
     index = features.refresh_features(spark, source_root, fs)
     recs = recommend_accounts(spark, _accounts(spark, source_root), index, fs.answers)
-    path = f"{root}/recommendations"
-    version = store.next_version(spark, path)
-    store.write_version(recs, path, version)
-    return store.read_version(spark, path, version)
+    return store.add_version(recs, f"{root}/recommendations")
 
 
 def nightly_recommendation_refresh(spark: SparkSession, source_root: str) -> DataFrame:

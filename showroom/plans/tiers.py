@@ -141,10 +141,7 @@ def merge_feed(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
     harmless.  Each merge writes a new version.
     """
     previous = store.read_version(spark, path) if store.latest_version(spark, path) else None
-    merged = relational.merge_latest(previous, feed.drop("sync_time"))
-    version = store.next_version(spark, path)
-    store.write_version(merged, path, version)
-    return store.read_version(spark, path, version)
+    return store.add_version(relational.merge_latest(previous, feed.drop("sync_time")), path)
 
 
 def current_cars_from(latest: DataFrame) -> DataFrame:

@@ -183,6 +183,13 @@ def write_version(df: DataFrame, path: str, version: int) -> str:
     return target
 
 
+def add_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next version and read it back."""
+    version = next_version(df.sparkSession, path)
+    write_version(df, path, version)
+    return read_version(df.sparkSession, path, version)
+
+
 def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     if version is None:
         version = latest_version(spark, path)

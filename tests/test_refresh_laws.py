@@ -5,7 +5,7 @@ import os
 from helpers import as_multiset
 from showroom.operators import features as feat
 from showroom.operators import models, rag
-from showroom.plans import features, tiers
+from showroom.plans import features, search, tiers
 from showroom.sources import store, tables
 from showroom.streaming import pipeline
 from showroom.streaming.requests import stream_recommendations
@@ -73,6 +73,25 @@ def test_refresh_after_a_stop_at_any_write(spark, data_dir, scratch, monkeypatch
             assert as_multiset(features.refresh_features(spark, folder, fs).collect()) == fresh
 
 
+def test_changes_merged_features_and_recommendations_are_stored(spark, data_dir, scratch, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(store, "job_dir", lambda spark, job: f"{scratch}/{job}")
+    features.merge_product_feature_changes(spark, folder)
+    fs = features.FeatureStore(f"{scratch}/merge_changes")
+    feed = store.read_version(spark, fs.changes, 2)
+    assert feed.count() > 0
+    current = as_multiset(store.read_version(spark, fs.features, 2).collect())
+    merged = store.read_version(spark, fs.features, 3)
+    assert as_multiset(merged.collect()) == current
+    features.merge_changes(merged, feed, fs)
+    assert as_multiset(store.read_version(spark, fs.features, 4).collect()) == current
+
+    got = search.recommend_for_accounts(spark, folder).collect()
+    kept = store.read_version(spark, f"{scratch}/recommend_accounts/recommendations").collect()
+    accounts = tables.read_table(spark, folder, "crm_accounts")
+    assert as_multiset(kept) == as_multiset(got) and len(kept) == accounts.count() > 0
+
+
 def test_feeds_that_have_not_delivered(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     paths = pipeline.TierPaths(f"{scratch}/tiers")

@@ -1,7 +1,9 @@
 import hashlib
 import json
+import threading
 from decimal import Decimal
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,6 +132,44 @@ def test_generate_once_per_distinct_prompt_and_isolates_failures(spark, scratch)
     assert store.exists(spark, f"{scratch}/answers")
 
 
+def test_answers_before_a_failure_are_kept(spark, scratch, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    df = spark.range(40).select("id", tx.chat_messages("sys", F.col("id").cast("string")).alias("messages"))
+    generate, left = models.generate, [2]
+
+    def failing(*args, **kwargs):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        return generate(*args, **kwargs)
+
+    monkeypatch.setattr(models, "generate", failing)
+    with pytest.raises(RuntimeError, match="stopped"):
+        models.generate_once(df, counting_chat(calls), f"{scratch}/answers", calls_per_commit=10)
+    monkeypatch.setattr(models, "generate", generate)
+    assert 0 < calls.value < 40
+    out = models.generate_once(df, counting_chat(calls), f"{scratch}/answers", calls_per_commit=10)
+    assert {r.id: r.completion for r in out.collect()} == {n: str(n) for n in range(40)}
+    assert calls.value == 40
+
+
+def test_calls_of_one_task_wait_together(spark):
+    class SlowChat:
+        model_id = "slow-chat"
+
+        def client(self):
+            barrier = threading.Barrier(4, timeout=20)
+
+            def answer(messages, temperature, max_tokens):
+                barrier.wait()
+                return "ok"
+            return answer
+
+    df = spark.range(8).coalesce(1).select(tx.chat_messages("sys", F.lit("hello")).alias("messages"))
+    out = models.generate(df, SlowChat(), retries=0, in_flight=4).collect()
+    assert [r.completion for r in out] == ["ok"] * 8
+
+
 def test_extractive_chat_uses_last_user_message():
     answer = models.ExtractiveChat().client()
     msgs = [{"role": "system", "content": "s"}, {"role": "user", "content": "first one"},
