@@ -186,8 +186,13 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
                 .select("path", "length"))
     ranges = (archives.where("length > 0")
               .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1,
-                                                        F.lit(range_bytes).cast("long"))))
-              .repartition(F.col("path"), F.col("start")))
+                                                        F.lit(range_bytes).cast("long")))))
+    # A range is a short row with much work behind it.  Spark would merge such rows into few tasks by
+    # their size, but leaves a stated number of tasks alone.
+    found, total_bytes = ranges.agg(
+        F.count(F.lit(1)), F.sum(F.least(F.lit(range_bytes), F.col("length") - F.col("start")))).first()
+    tasks = min(found, max(spark.sparkContext.defaultParallelism, -(-(total_bytes or 0) // range_bytes)))
+    ranges = ranges.repartition(max(1, tasks))
     schema = pa.schema([("record_type", pa.string()), ("record_id", pa.string()), ("refers_to", pa.string()),
                         ("uri", pa.string()), ("digest", pa.string()), ("size", pa.int64()), ("payload", pa.binary())])
 

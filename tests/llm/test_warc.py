@@ -3,6 +3,7 @@ import hashlib
 import os
 
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from showroom.llm import warc
 
@@ -58,3 +59,14 @@ def test_damage_loses_only_the_damaged_record(scratch):
 
 def test_no_pages(spark, scratch):
     assert warc.write_archives(spark.createDataFrame([], SCHEMA), f"file://{scratch}/none") == 0
+
+
+def test_ranges_are_read_by_many_tasks(spark, scratch):
+    # Made up for the test: pages that hardly compress.
+    pages = spark.range(400).select(
+        F.col("id").alias("page_id"), F.concat(F.lit("http://example.com/"), F.col("id")).alias("url"),
+        F.concat_ws("", *[F.sha2(F.concat("id", F.lit(f"/{n}")), 256) for n in range(20)]).alias("html"))
+    assert warc.write_archives(pages, f"{scratch}/archives") == 400
+    records = warc.read_archives(spark, f"{scratch}/archives", range_bytes=20_000)
+    tasks = records.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 3 and sum(r["count"] for r in tasks) == 400
