@@ -307,10 +307,21 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILAR_FROM) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = SIMILAR_FROM) -> DataFrame:
-    """The documents without their near duplicates: of each class the one with the smallest id stays."""
-    kept = (duplicate_classes(docs, threshold).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """The documents without their near duplicates: of each class the one with the smallest id stays.
+
+    Texts are told apart even where they have no id or share one.  Rows with the same
+    id and text are one document.
+    """
+    texts = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("first"), F.max(F.xxhash64("text")).alias("last"))
+    # Ids that name one text each serve as they are: the order of ids puts originals before their copies.
+    named = texts.where("doc_id is null or first <> last").isEmpty()
+    rows = docs.withColumn("_row", F.col("doc_id").cast("long") if named else F.xxhash64("doc_id", "text"))
+    classes = duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"), threshold).withColumnRenamed("doc_id", "_row")
+    if not named:
+        classes = classes.join(rows.select("_row", "doc_id").distinct(), "_row")
+    order = F.struct("_row") if named else F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = classes.groupBy("class_id").agg(F.min_by("_row", order).alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

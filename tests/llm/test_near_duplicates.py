@@ -108,5 +108,15 @@ def test_a_chain_is_one_class(spark):
     assert got == {**{i: 0 for i in range(41)}, 90: 90, 95: 90, 100: 90}
 
 
+def test_texts_without_an_id_or_with_a_shared_one_stay(spark):
+    # Made up for the test.
+    rows = [(None, "one text that has no id at all"), (None, "another text without any id"), (None, "another text without any id"),
+            (None, "a text with an id and a copy"), (9, "a text with an id and a copy"), (7, "a text with an id and a copy"),
+            (5, "the first text of id five"), (5, "something else under this id"), (5, "something else under this id"),
+            (None, None), (None, "")]
+    kept = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, set(rows) - {rows[3], rows[4]}))
+
+
 def test_empty_table(spark):
     assert nd.duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
