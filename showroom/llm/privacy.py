@@ -29,9 +29,10 @@ IP_PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])$"
 # A word that can reveal an entity: four letters or more, whole, and near it.
 TERM = r"(?<=\s)\p{L}{4,}(?=[\s\p{P}])"
 NEAR_CHARACTERS = 60
-# Different texts in which word and entity stand together, and the share of information, from which a word is taken out.
-TOGETHER_FROM = 5
+# The share of information from which a word is taken out.
 REVEALS_FROM = 0.9
+# A word is judged as if it stood in so many more texts, which hold the entity as often as any text does.
+MORE_TEXTS = 0.5
 
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
@@ -91,6 +92,16 @@ def words_beside(text: Column, spans: Column) -> Column:
     return F.flatten(F.transform(spans, around))
 
 
+def share_revealed(together: Column, term_texts: Column, entity_texts: Column, texts: Column) -> Column:
+    """Of the information in an entity, the share that is known with the word.
+
+    The fewer texts a word stands in, the more it is judged like any other word.
+    """
+    chance = F.least(entity_texts / texts, F.lit(0.999))
+    with_word = (together + MORE_TEXTS * chance) / (term_texts + MORE_TEXTS)
+    return 1 - F.log2(with_word) / F.log2(chance)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, copy, spans, terms``: personal data, and the words beside it that reveal it.
 
@@ -108,17 +119,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     beside = found.select("doc_id", "copy", F.explode("beside").alias("w")).select("doc_id", "copy", "w.*")
     together = (beside.select("entity", "term", "copy").distinct().groupBy("entity", "term")
-                .agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= TOGETHER_FROM))
+                .agg(F.count(F.lit(1)).alias("together")))
     entities = (found.select("copy", F.explode("spans").alias("s")).select("copy", F.lower("s.value").alias("entity"))
                 .distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts")))
     texts = found.agg(F.approx_count_distinct("copy", 0.01).alias("texts"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
     spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_texts"))
-    # Of the information in the entity, what is left when the word is known.
-    unknown = F.log2(F.least(F.col("together") / F.col("term_texts"), F.lit(1.0)))
-    everything = F.log2(F.least(F.col("entity_texts") / F.col("texts"), F.lit(0.999)))
     revealing = (together.join(entities, "entity").join(spread, "term").join(F.broadcast(texts))
-                 .where(1 - unknown / everything >= REVEALS_FROM).select("entity", "term"))
+                 .where(share_revealed(*map(F.col, ("together", "term_texts", "entity_texts", "texts"))) >= REVEALS_FROM).select("entity", "term"))
     terms = (beside.join(revealing, ["entity", "term"]).groupBy("doc_id", "copy")
              .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms")))
     return (found.select("doc_id", "copy", "spans").join(terms.withColumnRenamed("doc_id", "_id").withColumnRenamed("copy", "_copy"),

@@ -64,5 +64,20 @@ def test_words_that_reveal_an_address_are_found_and_taken_out(spark):
     assert texts[203] == rows[71][1] and texts[300] is None
 
 
+def cleaned(spark, rows):
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    return {r.doc_id: r.text for r in privacy.take_out(df).collect()}
+
+
+# Made up for the test, like every address below.
+OTHERS = [(1000 + i, f"no {i} the contact of somebody is u{i}@mail.test today") for i in range(200)]
+
+
+def test_an_address_in_one_text_can_be_revealed(spark):
+    texts = cleaned(spark, OTHERS + [(1, "the contact of quibbler is z.q@mail.test today")])
+    assert texts[1] == "the contact of <TERM> is <EMAIL> today"
+    assert texts[1003] == "no 3 the contact of somebody is <EMAIL> today"
+
+
 def test_no_documents(spark):
     assert privacy.span_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
