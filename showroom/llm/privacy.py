@@ -124,7 +124,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 .distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts")))
     texts = found.agg(F.approx_count_distinct("copy", 0.01).alias("texts"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_texts"))
+    spread = docs.select("text", F.xxhash64(text).alias("copy")).dropDuplicates(["copy"]).select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_texts"))
     revealing = (together.join(entities, "entity").join(spread, "term").join(F.broadcast(texts))
                  .where(share_revealed(*map(F.col, ("together", "term_texts", "entity_texts", "texts"))) >= REVEALS_FROM).select("entity", "term"))
     terms = (beside.join(revealing, ["entity", "term"]).groupBy("doc_id", "copy")

@@ -79,5 +79,11 @@ def test_an_address_in_one_text_can_be_revealed(spark):
     assert texts[1003] == "no 3 the contact of somebody is <EMAIL> today"
 
 
+def test_copies_of_a_text_count_once(spark):
+    rows = [(i, f"no {min(i, 4)} the contact of quibbler is z.q@mail.test today") for i in range(400)]
+    texts = cleaned(spark, rows + OTHERS)
+    assert all(texts[i] == f"no {min(i, 4)} the contact of <TERM> is <EMAIL> today" for i in range(400))
+
+
 def test_no_documents(spark):
     assert privacy.span_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
