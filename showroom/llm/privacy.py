@@ -1,11 +1,12 @@
 """Personal data: finding it, finding the words that give it away, and taking both out.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Removing those is not enough if a word beside one tells which it was.  How much
-a word reveals is measured on the whole corpus: the information that it gives
-about an entity, as a share of all the information in the entity.  It is 1 if
-the word stands only beside that entity, and 0 if the word says nothing about
-it.  Words above a threshold are taken out like the entity itself.
+Removing those is not enough if another word of the text tells which it was.  How
+much a word reveals is measured on the whole corpus: the information that it gives
+about an entity, as a share of all the information in the entity.  It nears 1 if
+the word stands only in texts with that entity, and is 0 if the word says nothing
+about it.  Words above a threshold are taken out like the entity itself, wherever
+they stand in a text that holds it.
 
 Everything here is made of Spark's own functions.  Places count code points from
 0, and an end is the place after the last one.
@@ -13,6 +14,8 @@ Everything here is made of Spark's own functions.  Places count code points from
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,8 @@ CARD = r"(?<![0-9])[0-9]++(?:[ -][0-9]++)*+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IP_PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])$"
 
-# A word that can reveal an entity: four letters or more, whole, and near it.
-TERM = r"(?<=\s)\p{L}{4,}(?=[\s\p{P}])"
-NEAR_CHARACTERS = 60
+# A word that can reveal an entity: four letters or more, and no part of a code with digits.
+TERM = r"(?<![\p{L}\p{M}\p{N}_])\p{L}[\p{L}\p{M}]{3,}+(?![\p{N}_])"
 # The share of information from which a word is taken out.
 REVEALS_FROM = 0.9
 # A word is judged as if it stood in so many more texts, which hold the entity as often as any text does.
@@ -37,8 +39,8 @@ MORE_TEXTS = 0.5
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def located(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their places, from left to right."""
+def located(text: Column, pattern: str, wanted: Callable[[Column], Column] = Column.isNotNull) -> Column:
+    """The wanted matches of a pattern with their places, from left to right."""
     pieces = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
@@ -46,8 +48,8 @@ def located(text: Column, pattern: str) -> Column:
         start = done["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(piece["value"].isNull(), done["spans"])
-                        .otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+        return F.struct(end.alias("at"), F.when(wanted(piece["value"]), F.concat(done["spans"], F.array(span)))
+                        .otherwise(done["spans"]).alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
     return F.aggregate(pieces, nothing, step, lambda done: done["spans"])
@@ -76,20 +78,22 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*(of_kind(*k) for k in kinds))
 
 
-def words_beside(text: Column, spans: Column) -> Column:
-    """Words near each span: ``entity, term, start, end``."""
-    def on_side(span: Column, at: Column, side: Column) -> Column:
-        return F.transform(located(side, TERM), lambda w: F.struct(
-            F.lower(span["value"]).alias("entity"), F.lower(w["value"]).alias("term"),
-            (at + w["start"]).alias("start"), (at + w["end"]).alias("end")))
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all else keeps its place."""
+    def step(done: Column, span: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        end = F.greatest(done["at"], span["end"])
+        blanks = F.repeat(F.lit(" "), end - F.greatest(done["at"], span["start"]))
+        return F.struct(end.alias("at"), F.concat(done["out"], between, blanks).alias("out"))
+
+    places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.aggregate(places, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                       lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
 
-    def around(span: Column) -> Column:
-        begin = F.greatest(span["start"] - NEAR_CHARACTERS, F.lit(0))
-        before = F.substring(text, begin + 1, span["start"] - begin)
-        after = F.substring(text, span["end"] + 1, F.lit(NEAR_CHARACTERS))
-        return F.concat(on_side(span, begin, before), on_side(span, span["end"], after))
 
-    return F.flatten(F.transform(spans, around))
+def distinct_words(text: Column) -> Column:
+    """Every word of a text that can reveal an entity, once and in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
 def share_revealed(together: Column, term_texts: Column, entity_texts: Column, texts: Column) -> Column:
@@ -102,8 +106,34 @@ def share_revealed(together: Column, term_texts: Column, entity_texts: Column, t
     return 1 - F.log2(with_word) / F.log2(chance)
 
 
+def revealing_words(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame:
+    """``copy, words``: for each distinct text, the words that reveal an entity in it.
+
+    ``found`` has ``copy``, ``spans`` and, where there are spans, ``rest``: the text without them.
+    """
+    spark = docs.sparkSession
+    held = found.where("rest is not null").select("copy", "spans", "rest").dropDuplicates(["copy"])
+    entities = held.select("copy", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
+    entities = entities.join(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts")), "entity")
+    text = F.coalesce("text", F.lit(""))
+    spread = (docs.select(text.alias("text"), F.xxhash64(text).alias("copy")).dropDuplicates(["copy"])
+              .select(F.explode(distinct_words(blanked(F.col("text"), personal_spans(F.col("text"))))).alias("term"))
+              .groupBy("term").agg(F.count(F.lit(1)).alias("term_texts")))
+    words = held.select("copy", F.explode(distinct_words(F.col("rest"))).alias("term")).join(spread, "term")
+    texts = found.agg(F.approx_count_distinct("copy", 0.01).alias("texts"))
+    # Most words stand in too many other texts to reveal the entity, even if they stood in all texts with it.
+    at_most = F.least("entity_texts", "term_texts")
+    pairs = (words.join(entities, "copy").join(F.broadcast(texts))
+             .where(share_revealed(at_most, F.col("term_texts"), F.col("entity_texts"), F.col("texts")) >= REVEALS_FROM))
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
+    revealing = (pairs.groupBy("entity", "term", "entity_texts", "term_texts", "texts").agg(F.count(F.lit(1)).alias("together"))
+                 .where(share_revealed(*map(F.col, ("together", "term_texts", "entity_texts", "texts"))) >= REVEALS_FROM))
+    return pairs.join(revealing, ["entity", "term"], "left_semi").groupBy("copy").agg(F.collect_set("term").alias("words"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id, copy, spans, terms``: personal data, and the words beside it that reveal it.
+    """``doc_id, copy, spans, terms``: personal data, and the words of the text that reveal it.
 
     ``copy`` is a hash of the text, so rows with one id and different texts stay
     apart.  A null text is empty.  Copies of a text count once as evidence that a
@@ -112,25 +142,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = (docs.select("doc_id", text.alias("text")).withColumn("spans", personal_spans(F.col("text")))
              .select("doc_id", F.xxhash64("text").alias("copy"), "spans",
-                     F.when(F.size("spans") > 0, words_beside(F.col("text"), F.col("spans"))).alias("beside")))
-    path = f"{store.job_dir(docs.sparkSession, 'personal-data')}/spans"
-    found.write.parquet(path)
-    found = docs.sparkSession.read.schema(found.schema).parquet(path)
-
-    beside = found.select("doc_id", "copy", F.explode("beside").alias("w")).select("doc_id", "copy", "w.*")
-    together = (beside.select("entity", "term", "copy").distinct().groupBy("entity", "term")
-                .agg(F.count(F.lit(1)).alias("together")))
-    entities = (found.select("copy", F.explode("spans").alias("s")).select("copy", F.lower("s.value").alias("entity"))
-                .distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts")))
-    texts = found.agg(F.approx_count_distinct("copy", 0.01).alias("texts"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    spread = docs.select("text", F.xxhash64(text).alias("copy")).dropDuplicates(["copy"]).select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_texts"))
-    revealing = (together.join(entities, "entity").join(spread, "term").join(F.broadcast(texts))
-                 .where(share_revealed(*map(F.col, ("together", "term_texts", "entity_texts", "texts"))) >= REVEALS_FROM).select("entity", "term"))
-    terms = (beside.join(revealing, ["entity", "term"]).groupBy("doc_id", "copy")
-             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("terms")))
-    return (found.select("doc_id", "copy", "spans").join(terms.withColumnRenamed("doc_id", "_id").withColumnRenamed("copy", "_copy"),
-                                                         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
+                     F.when(F.size("spans") > 0, blanked(F.col("text"), F.col("spans"))).alias("rest")))
+    folder = store.job_dir(docs.sparkSession, "personal-data")
+    found.write.parquet(f"{folder}/spans")
+    found = docs.sparkSession.read.schema(found.schema).parquet(f"{folder}/spans")
+
+    places = F.transform(located(F.col("rest"), TERM, lambda word: F.array_contains("words", F.lower(word))),
+                         lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end")))
+    terms = (found.where("rest is not null").select("doc_id", "copy", "rest").join(revealing_words(docs, found, folder), "copy")
+             .select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), places.alias("terms")).dropDuplicates(["_id", "_copy"]))
+    return (found.select("doc_id", "copy", "spans")
+            .join(terms, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
             .select("doc_id", "copy", "spans", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>")).alias("terms")))
 
 

@@ -85,5 +85,11 @@ def test_copies_of_a_text_count_once(spark):
     assert all(texts[i] == f"no {min(i, 4)} the contact of <TERM> is <EMAIL> today" for i in range(400))
 
 
+def test_revealing_words_go_wherever_they_stand(spark):
+    far = "of the " * 40
+    texts = cleaned(spark, OTHERS + [(1, f'Quibbler {far}"quibbler" z.q@mail.test, +1 555 010 9999 {far}(QUIBBLER) is quibbler')])
+    assert texts[1] == f'<TERM> {far}"<TERM>" <EMAIL>, <PHONE> {far}(<TERM>) is <TERM>'
+
+
 def test_no_documents(spark):
     assert privacy.span_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
