@@ -30,8 +30,6 @@ RULES = (
 
 # Labelled URLs that the trees are trained on, about, at most.
 TRAINING_ROWS = 50_000
-# Host suffixes are counted by the hash of their name, so their table has a fixed size.
-SUFFIX_BUCKETS = 1_024
 
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "suffix_blocked", "domain_blocked"]
 
@@ -72,8 +70,24 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
-def _bucket(host: Column, labels: int) -> Column:
-    return F.pmod(F.xxhash64(F.substring_index(host, ".", -labels)), F.lit(SUFFIX_BUCKETS)).cast("int")
+def with_blocked_rates(urls: DataFrame, suffix: str, name: str, weight: Column) -> DataFrame:
+    """The URLs with the share of blocked ones among the labelled URLs of their suffix; 0.5 without any.
+
+    Labelled URLs are in two halves, and each is told only what the other half says.
+    Otherwise the rate of a rare suffix would give away the label that it came from.
+    """
+    def evidence(half: int) -> list[Column]:
+        inside = F.when(F.col("half") == half, weight)
+        return [F.coalesce(F.sum(inside * F.col("label")), F.lit(0.0)).alias(f"blocked{half}"),
+                F.coalesce(F.sum(inside), F.lit(0.0)).alias(f"all{half}")]
+
+    def told(kind: str) -> Column:
+        return (F.when(F.col("half") == 0, F.col(f"{kind}1")).when(F.col("half") == 1, F.col(f"{kind}0"))
+                .otherwise(F.col(f"{kind}0") + F.col(f"{kind}1")))
+
+    counts = urls.where("label is not null").groupBy(suffix).agg(*evidence(0), *evidence(1))
+    rate = F.coalesce((told("blocked") + 5) / (told("all") + 10), F.lit(0.5))
+    return urls.join(counts, suffix, "left").withColumn(name, rate).drop("blocked0", "all0", "blocked1", "all1")
 
 
 def judge(pages: DataFrame, rules=RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -87,7 +101,8 @@ def judge(pages: DataFrame, rules=RULES, training_rows: int = TRAINING_ROWS) ->
     split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     ruled = split.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)) \
         .withColumn("label", (F.col("fit.verdict") == "block").cast("double")) \
-        .withColumns({"suffix1": _bucket(F.col("host"), 1), "suffix2": _bucket(F.col("host"), 2)})
+        .withColumns({"suffix1": F.substring_index("host", ".", -1), "suffix2": F.substring_index("host", ".", -2),
+                      "half": F.when(F.col("label").isNotNull(), F.pmod(F.xxhash64("url"), F.lit(2)))})
     labelled = ruled.where("label is not null")
     counts = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2:
@@ -98,11 +113,9 @@ def judge(pages: DataFrame, rules=RULES, training_rows: int = TRAINING_ROWS) ->
     total = sum(counts.values())
     # Both verdicts weigh the same in training, so that a URL without evidence is not blocked for their shares.
     weight = F.when(F.col("label") == 1.0, total / (2 * counts[1.0])).otherwise(total / (2 * counts[0.0]))
-    known = ruled.withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
-    for column, name in (("suffix1", "suffix_blocked"), ("suffix2", "domain_blocked")):
-        # One row per bucket at most, whatever the number of hosts.
-        rates = labelled.groupBy(column).agg(((F.sum(F.col("label") * weight) + 5) / (F.sum(weight) + 10)).alias(name))
-        known = known.join(F.broadcast(rates), column, "left").fillna(0.5, [name])
+    known = with_blocked_rates(ruled, "suffix1", "suffix_blocked", weight)
+    known = with_blocked_rates(known, "suffix2", "domain_blocked", weight)
+    known = known.withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
     kept = int(min(1.0, training_rows / total) * 1_000_000)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
     sample = assembled.where(F.col("label").isNotNull()

@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from showroom.llm import url_filter
 
 SCHEMA = "page_id long, url string"
@@ -48,6 +50,25 @@ def test_trees_learn_what_blocked_urls_look_like(spark):
     assert len(got) == 1200 and right >= 1140
 
 
+def test_each_domain_has_its_own_rate(spark):
+    # Made up for the test: 3,000 domains, each with ten labelled URLs of one verdict and one URL without a label.
+    rows = [(d * 11 + i, f"http://d{d}.test/{i}", None if i == 10 else float(d % 2)) for d in range(3000) for i in range(11)]
+    urls = spark.createDataFrame(rows, "page_id long, url string, label double").selectExpr(
+        "*", "split_part(url, '/', 3) as domain", "if(label is null, null, pmod(xxhash64(url), 2)) as half")
+    got = url_filter.with_blocked_rates(urls, "domain", "rate", F.lit(1.0)).where("label is null").collect()
+    assert len(got) == 3000
+    assert all(r.rate == (0.75 if r.page_id // 11 % 2 else 0.25) for r in got)
+
+
+def test_rare_domains_do_not_give_their_label_away(spark):
+    # Made up for the test: every labelled domain has one URL, and only the path tells the verdict.
+    rules = (("test", "/good", "allow"), ("test", "/bad/", "block"))
+    paths = ("good", "bad/b/c/d/e")
+    urls = [f"http://h{i}.test/{paths[i % 2]}" for i in range(400)] + [f"http://x{i}.org/{paths[i % 2]}" for i in range(40)]
+    got = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), SCHEMA), rules).where("rule is null").collect()
+    assert len(got) == 40 and all((r.verdict == "block") == (r.page_id % 2 == 1) for r in got)
+
+
 def test_without_examples_everything_is_allowed(spark):
     assert url_filter.judge(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [r.verdict for r in url_filter.judge(spark.createDataFrame([(1, "http://x.org/")], SCHEMA)).collect()] == ["allow"]
