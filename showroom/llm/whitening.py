@@ -118,6 +118,17 @@ def products(vectors: DataFrame, column: str, rows: int, sums: np.ndarray, trian
     return flat.reshape(width, width)
 
 
+def _factor(gram: np.ndarray, shifted: bool) -> np.ndarray:
+    """The upper triangle whose product with itself is ``gram``, shifted if asked for or if there is none otherwise."""
+    try:
+        shift = 11 * len(gram) * np.finfo(float).eps * np.trace(gram) if shifted else 0.0
+        return np.linalg.cholesky(gram + shift * np.eye(len(gram))).T
+    except np.linalg.LinAlgError:
+        if shifted:
+            raise
+        return _factor(gram, shifted=True)
+
+
 def fit(vectors: DataFrame, column: str, components: int = COMPONENTS) -> Whitening | None:
     """Components of all vectors by falling variance; None without vectors.
 
@@ -128,20 +139,18 @@ def fit(vectors: DataFrame, column: str, components: int = COMPONENTS) -> Whiten
         return None
     rows, sums = int(counted[-1]), counted[:-1]
     width = len(sums)
-    scale, triangle = None, np.eye(width)
-    for _ in range(PASSES):
-        gram = products(vectors, column, rows, sums, triangle)
-        scale = float(np.trace(gram)) if scale is None else scale
-        if not scale or np.abs(gram - np.eye(width)).max() < ORTHOGONAL:
+    triangle, gram = np.eye(width), np.zeros((width, width))
+    for done in range(PASSES):
+        before, gram = gram, products(vectors, column, rows, sums, triangle)
+        settled = min(np.abs(gram - np.eye(width)).max(), np.abs(gram - before).max()) < ORTHOGONAL
+        if settled or done == PASSES - 1:
             break
-        # The usual shift, for the rounding errors of products over so many rows.
-        shift = 11 * (width * rows + width * (width + 1)) * np.finfo(float).eps / 2 * np.trace(gram) / rows
-        triangle = np.linalg.cholesky(gram + shift * np.eye(width)).T @ triangle
+        triangle = _factor(gram, shifted=not done) @ triangle
     # Columns that depend on others stay short of length 1, so what is left of them counts too.
     left, vectors_left = np.linalg.eigh(gram)
     _, singular, directions = np.linalg.svd(np.sqrt(np.maximum(left, 0))[:, None] * vectors_left.T @ triangle)
     variances = singular ** 2
-    kept = np.flatnonzero(variances > LEAST_VARIANCE * max(variances[0], 1e-300))[:components] if scale else []
+    kept = np.flatnonzero(variances > LEAST_VARIANCE * max(variances[0], 1e-300))[:components]
     directions = directions[kept].T
     if len(kept):
         directions = directions * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(kept))])
