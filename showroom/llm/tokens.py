@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -34,7 +35,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Pieces, and token pairs, that a Python worker remembers.
 REMEMBERED_PIECES = 200_000
-REMEMBERED_PAIRS = 400_000
+REMEMBERED_PAIRS = 200_000
+
+_NEVER = 1 << 60
 
 
 class Vocabulary:
@@ -46,43 +49,94 @@ class Vocabulary:
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks), default=1)
         self.pattern = regex.compile(pattern)
+        self._made_of: dict[int, tuple[int, int, int]] = {}
         self._may_follow: dict[tuple[int, int], bool] = {}
+        self._endings = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self._endings.make_automaton()
 
-    def merge(self, data: bytes) -> list[int]:
+    def merge(self, data: bytes, least: int = 1) -> list[int]:
         """BPE by its definition: join the neighbours of lowest rank until none can be joined.
 
-        Quadratic, so it serves only for the few bytes of one or two tokens.
+        Stops at ``least`` tokens.  Quadratic, so it serves only for the few bytes of a token.
         """
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
-            if rank == 1 << 60:
+        while len(parts) > least:
+            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], _NEVER), i) for i in range(len(parts) - 1))
+            if rank == _NEVER:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
+    def made_of(self, token: int) -> tuple[int, int, int]:
+        """When a token is made, and of which two; a single byte is there from the start.
+
+        A token that no merge arrives at never stands in an encoding, and is made too late for all.
+        """
+        made = self._made_of.get(token)
+        if made is None:
+            data = self.token_bytes[token]
+            halves = self.merge(data, 2)
+            if len(data) == 1:
+                made = (-1, token, token)
+            elif len(halves) == 2:
+                made = (token, *halves)
+            else:
+                made = (_NEVER, token, token)
+            self._made_of[token] = made
+        return made
+
     def may_follow(self, before: int, token: int) -> bool:
         """Whether ``token`` stands after ``before`` in some encoding; -1 is the start of a piece."""
-        key = (before, token)
-        known = self._may_follow.get(key)
+        known = self._may_follow.get((before, token))
         if known is None:
             if len(self._may_follow) >= REMEMBERED_PAIRS:
                 self._may_follow.clear()
-            expected = [token] if before < 0 else [before, token]
-            known = self._may_follow[key] = self.merge(b"".join(self.token_bytes[t] for t in expected)) == expected
+            known = self.made_of(token)[0] != _NEVER if before < 0 else self._stay_apart(before, token)
+            self._may_follow[before, token] = known
         return known
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether two neighbours are never merged across their border.
+
+        Both are taken apart again, the half made last first.  They stay apart if the
+        halves that met at the border were not joined before their own merge came.
+        Among equal ranks, the one further left is merged first.
+        """
+        made, _, end = self.made_of(left)
+        begun, begin, _ = self.made_of(right)
+        if made == _NEVER or begun == _NEVER:
+            return False
+        ranks, token_bytes = self.ranks, self.token_bytes
+        left_until = right_until = _NEVER
+        while True:
+            joined = ranks.get(token_bytes[left] + token_bytes[right], _NEVER)
+            if joined < left_until and joined <= right_until and joined != _NEVER:
+                return False
+            if made > begun:
+                left_until, left = made, end
+                made, _, end = self.made_of(left)
+            elif begun >= 0:
+                right_until, right = begun, begin
+                begun, begin, _ = self.made_of(right)
+            else:
+                return True
+
     def extend(self, last: list[int], data: bytes) -> None:
         """Continue ``last``, the last token of each byte prefix, up to the end of ``data``.
 
-        ``last[n]`` belongs to ``data[:n]``, and ``last[0]`` is -1.
+        ``last[n]`` belongs to ``data[:n]``, and ``last[0]`` is -1.  At each place the
+        automaton names all tokens that end there, the longest first; one of them fits.
         """
-        for end in range(len(last), len(data) + 1):
-            for length in range(min(end, self.longest), 0, -1):
-                token = self.ranks.get(data[end - length:end])
-                if token is not None and self.may_follow(-1, token) and self.may_follow(last[end - length], token):
-                    last.append(token)
-                    break
+        done, known = len(last), self._may_follow
+        for at, (token, length) in self._endings.iter(data.decode("latin-1"), max(0, done - self.longest)):
+            if at < done - 1:
+                continue
+            pair = (last[done - length], token)
+            if known[pair] if pair in known else self.may_follow(*pair):
+                last.append(token)
+                done += 1
 
     def read_back(self, last: list[int]) -> list[int]:
         """The tokens of the longest prefix in ``last``."""
