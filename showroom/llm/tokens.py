@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -33,13 +33,34 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Pieces, and token pairs, that a Python worker remembers.
-REMEMBERED_PIECES = 200_000
-REMEMBERED_PAIRS = 200_000
+# Pieces, and token pairs, that a Python worker has used lately and remembers.
+REMEMBERED_PIECES = 100_000
+REMEMBERED_PAIRS = 150_000
 
 _NEVER = 1 << 60
 
 
+class Remembered(dict):
+    """Results of a function by its argument; those not asked for lately are forgotten.
+
+    At most twice ``size`` results are held.
+    """
+
+    def __init__(self, result: Callable, size: int) -> None:
+        super().__init__()
+        self.result, self.size, self.older = result, size, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.result(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class Vocabulary:
     """Ranks of a byte-level vocabulary, and the encoding of single pieces."""
 
@@ -50,7 +71,7 @@ class Vocabulary:
         self.longest = max(map(len, self.ranks), default=1)
         self.pattern = regex.compile(pattern)
         self._made_of: dict[int, tuple[int, int, int]] = {}
-        self._may_follow: dict[tuple[int, int], bool] = {}
+        self.may_follow = Remembered(self._may_follow, REMEMBERED_PAIRS)
         self._endings = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -87,15 +108,10 @@ class Vocabulary:
             self._made_of[token] = made
         return made
 
-    def may_follow(self, before: int, token: int) -> bool:
-        """Whether ``token`` stands after ``before`` in some encoding; -1 is the start of a piece."""
-        known = self._may_follow.get((before, token))
-        if known is None:
-            if len(self._may_follow) >= REMEMBERED_PAIRS:
-                self._may_follow.clear()
-            known = self.made_of(token)[0] != _NEVER if before < 0 else self._stay_apart(before, token)
-            self._may_follow[before, token] = known
-        return known
+    def _may_follow(self, pair: tuple[int, int]) -> bool:
+        """Whether the second token stands after the first in some encoding; -1 is the start of a piece."""
+        before, token = pair
+        return self.made_of(token)[0] != _NEVER if before < 0 else self._stay_apart(before, token)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two neighbours are never merged across their border.
@@ -129,12 +145,9 @@ class Vocabulary:
         ``last[n]`` belongs to ``data[:n]``, and ``last[0]`` is -1.  At each place the
         automaton names all tokens that end there, the longest first; one of them fits.
         """
-        done, known = len(last), self._may_follow
+        done, may_follow = len(last), self.may_follow
         for at, (token, length) in self._endings.iter(data.decode("latin-1"), max(0, done - self.longest)):
-            if at < done - 1:
-                continue
-            pair = (last[done - length], token)
-            if known[pair] if pair in known else self.may_follow(*pair):
+            if at + 1 == done and may_follow[last[done - length], token]:
                 last.append(token)
                 done += 1
 
@@ -146,6 +159,10 @@ class Vocabulary:
             end -= len(self.token_bytes[last[end]])
         return tokens[::-1]
 
+    def piece_ids(self, piece: str) -> bytes:
+        """The tokens of a piece as little-endian unsigned 32-bit integers."""
+        return np.array(self.encode_piece(piece.encode("utf-8")), dtype="<u4").tobytes()
+
     def encode_piece(self, data: bytes) -> list[int]:
         whole = self.ranks.get(data)
         if whole is not None:
@@ -155,21 +172,6 @@ class Vocabulary:
         return self.read_back(last)
 
 
-class _PieceIds(dict):
-    """Piece to its token ids as little-endian 32-bit integers, filled as pieces are met."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = np.array(self.vocabulary.encode_piece(piece.encode("utf-8")), dtype="<u4").tobytes()
-        self[piece] = ids
-        return ids
-
-
 class EncodedText:
     """One text and its tokens, kept exact while text is appended or edited.
 
@@ -233,15 +235,15 @@ class EncodedText:
         self.ids[keep:rest] = ids
 
 
-_LOADED: dict[int, tuple[Vocabulary, _PieceIds]] = {}
+_LOADED: dict[int, tuple[Vocabulary, Remembered]] = {}
 
 
-def _loaded(rank_lines: bytes) -> tuple[Vocabulary, _PieceIds]:
+def _loaded(rank_lines: bytes) -> tuple[Vocabulary, Remembered]:
     """The vocabulary, built once in each Python worker."""
     key = zlib.crc32(rank_lines)
     if key not in _LOADED:
         vocabulary = Vocabulary(rank_lines)
-        _LOADED[key] = (vocabulary, _PieceIds(vocabulary))
+        _LOADED[key] = (vocabulary, Remembered(vocabulary.piece_ids, REMEMBERED_PIECES))
     return _LOADED[key]
 
 
