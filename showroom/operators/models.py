@@ -126,45 +126,53 @@ def prompt_hash(backend, messages: str, temperature: float, max_tokens: int):
     return F.sha2(F.concat(F.lit(params + "\n"), F.to_json(F.col(messages))), 256)
 
 
-# Answers are committed after this many calls, so a job that fails loses no more than these.
-CALLS_PER_COMMIT = 1_000_000
+# Calls that one task makes.  Answers are kept once their task is done, so a job that
+# fails loses no more than those of its running tasks.
+CALLS_PER_TASK = 500
 
 
 def generate_once(df: DataFrame, backend, cache_path: str, messages: str = "messages",
                   temperature: float = 0.0, max_tokens: int = 256, retries: int = 2,
-                  calls_per_commit: int = CALLS_PER_COMMIT) -> DataFrame:
+                  calls_per_task: int = CALLS_PER_TASK) -> DataFrame:
     """Add ``completion`` and ``error`` to every row, calling the model once per distinct prompt.
 
-    Answers are appended to the table at ``cache_path`` (one folder per
-    ``calls_per_commit`` calls) and read back from there, so repeated prompts,
-    retried tasks and later runs all see the same stored answer, and a run after a
-    failure asks only for what is missing.  Failed calls are returned but not kept
-    as answers, so a later run tries them again.
+    Answers are appended to the table at ``cache_path`` and read back from there, so
+    repeated prompts, retried tasks and later runs all see the same stored answer.
+    Each finished task leaves its answers there even if the job fails later, and a run
+    after a failure asks only for what is missing.  Failed calls are returned but not
+    kept as answers, so a later run tries them again.
     """
     spark = df.sparkSession
-    run = uuid.uuid4().hex
-    # Rows and open prompts are stored first: both are read several times below.
-    rows_path, open_path = f"{cache_path}/_rows-{run}", f"{cache_path}/_open-{run}"
-    df.withColumn("prompt_hash", prompt_hash(backend, messages, temperature, max_tokens)).write.parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
-    (rows.select("prompt_hash", messages).dropDuplicates(["prompt_hash"])
-     .join(_answers(spark, cache_path).select("prompt_hash"), "prompt_hash", "left_anti")
-     .write.parquet(open_path))
-    prompts = spark.read.parquet(open_path)
-    commits = max(1, math.ceil(prompts.count() / calls_per_commit))
-    written = [f"{cache_path}/run={run}-{n}" for n in range(commits)]
-    for n, path in enumerate(written):
-        part = prompts.where(F.pmod(F.xxhash64("prompt_hash"), F.lit(commits)) == n)
-        (generate(part, backend, messages, temperature, max_tokens, retries)
-         .select("prompt_hash", "completion", "error").write.parquet(path))
+    store.shared_dir(spark)
+    # Rows and open prompts are read several times below.
+    rows = df.withColumn("prompt_hash", prompt_hash(backend, messages, temperature, max_tokens)).checkpoint()
+    prompts = (rows.select("prompt_hash", messages).dropDuplicates(["prompt_hash"])
+               .join(_answers(spark, cache_path).select("prompt_hash"), "prompt_hash", "left_anti").checkpoint())
+    calls = prompts.count()
+    tasks = max(1, min(calls, spark.sparkContext.defaultParallelism), math.ceil(calls / calls_per_task))
+    written = f"{cache_path}/run={uuid.uuid4().hex}"
+    (generate(prompts.repartition(tasks), backend, messages, temperature, max_tokens, retries)
+     .select("prompt_hash", "completion", "error")
+     # This version of the committer moves a task's file into place when the task ends, not the job.
+     .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(written))
     answers = _answers(spark, cache_path).withColumn("error", F.lit(None).cast("string"))
-    failed = (spark.read.parquet(*written).filter(F.col("error").isNotNull())
+    failed = (spark.read.schema(_ANSWERS).parquet(written).filter(F.col("error").isNotNull())
               .select("prompt_hash", F.lit(None).cast("string").alias("completion"), "error"))
     return rows.join(answers.unionByName(failed), "prompt_hash", "left")
 
 
+_ANSWERS = "prompt_hash string, completion string, error string"
+
+
+def keep_answers(answers: DataFrame, cache_path: str) -> None:
+    """Add answers from elsewhere (``prompt_hash, completion``) to those that ``generate_once`` reuses."""
+    (answers.where("completion is not null").select("prompt_hash", "completion", F.lit(None).cast("string").alias("error"))
+     .write.parquet(f"{cache_path}/run={uuid.uuid4().hex}"))
+
+
 def _answers(spark, cache_path: str) -> DataFrame:
     """Stored successful answers, one per prompt hash."""
-    stored = spark.read.schema("prompt_hash string, completion string, error string").parquet(cache_path)
+    store.make_dir(spark, cache_path)
+    stored = spark.read.schema(_ANSWERS).parquet(cache_path)
     return (stored.filter(F.col("error").isNull())
             .groupBy("prompt_hash").agg(F.min("completion").alias("completion")))

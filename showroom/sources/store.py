@@ -4,7 +4,8 @@ All stored state lives under one shared folder named by the session's
 ``spark.checkpoint.dir``, so that any executor or a restarted driver finds it.
 Tables are Parquet folders registered in Spark's catalog with a comment and
 properties; versioned tables write one folder per version and never overwrite a
-folder that a reader may hold.
+folder that a reader may hold.  A version counts once its own marker file is there,
+so a stop at any point leaves the version before it in place.
 """
 
 from __future__ import annotations
@@ -134,27 +135,20 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def save_table(df: DataFrame, path: str, name: str, comment: str,
-               properties: dict[str, str] | None = None) -> DataFrame:
-    """Write ``df`` to the new folder ``path`` and register it; an existing folder is an error."""
-    spark = df.sparkSession
-    df.write.mode("errorifexists").parquet(path)
-    register_table(spark, name, path, comment, properties)
-    return spark.read.parquet(path)
-
-
-def refresh_view(df: DataFrame, path: str, name: str, comment: str) -> DataFrame:
+def refresh_view(df: DataFrame, path: str, name: str, comment: str, state: str = "") -> DataFrame:
     """Materialized view: the stored result is replaced on each refresh.
 
     Each refresh writes a new version folder and then moves the catalog entry to
-    it, so a reader of the previous version is never cut off mid-read.
+    it, so a reader of the previous version is never cut off mid-read.  ``state``
+    tells what the result was made from; a view made from the same is left as it is.
     """
-    version = next_version(df.sparkSession, path)
-    target = f"{path}/v={version:06d}"
-    df.write.mode("overwrite").parquet(target)
-    write_text(df.sparkSession, f"{path}/_latest", str(version))
-    register_table(df.sparkSession, name, target, comment, {"quality": "gold"})
-    return df.sparkSession.read.parquet(target)
+    spark = df.sparkSession
+    version = latest_version(spark, path)
+    if version is None or not state or read_text(spark, _marker(path, version)) != state:
+        version = next_version(spark, path)
+        write_version(df, path, version, state)
+    register_table(spark, name, f"{path}/v={version:06d}", comment, {"quality": "gold"})
+    return read_version(spark, path, version)
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
@@ -165,9 +159,18 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+_MARKER = "_complete-"
+
+
+def _marker(path: str, version: int) -> str:
+    return f"{path}/{_MARKER}{version:06d}"
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    text = read_text(spark, f"{path}/_latest")
-    return int(text) if text else None
+    """The highest version that was written to its end."""
+    fs, hpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((int(n.removeprefix(_MARKER)) for n in names if n.startswith(_MARKER)), default=None)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
@@ -175,11 +178,11 @@ def next_version(spark: SparkSession, path: str) -> int:
     return (known[-1] + 1) if known else 1
 
 
-def write_version(df: DataFrame, path: str, version: int) -> str:
-    """Write one numbered snapshot and only then mark it as the latest."""
+def write_version(df: DataFrame, path: str, version: int, state: str = "") -> str:
+    """Write one numbered snapshot and only then mark it as complete, with ``state`` in its marker."""
     target = f"{path}/v={version:06d}"
     df.write.mode("overwrite").parquet(target)
-    write_text(df.sparkSession, f"{path}/_latest", str(version))
+    write_text(df.sparkSession, _marker(path, version), state)
     return target
 
 

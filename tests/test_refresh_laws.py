@@ -105,3 +105,30 @@ def test_feeds_that_have_not_delivered(spark, data_dir, scratch):
     where = spark.sql("describe formatted cars_raw").where("col_name = 'Location'").first()[1]
     tiers.stream_rule_metrics(spark, folder)
     assert spark.sql("describe formatted cars_raw").where("col_name = 'Location'").first()[1] == where
+
+
+def test_a_stop_before_the_marker_keeps_the_version_before(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    store.add_version(spark.range(3), path)
+    write_text = store.write_text
+
+    def stopping(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, "write_text", stopping)
+    try:
+        store.add_version(spark.range(5), path)
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.setattr(store, "write_text", write_text)
+    assert store.latest_version(spark, path) == 1 and store.read_version(spark, path).count() == 3
+    assert store.add_version(spark.range(7), path).count() == 7
+    assert store.latest_version(spark, path) == 3
+
+
+def test_gold_is_written_only_for_new_silver_rows(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    paths = pipeline.TierPaths(f"{scratch}/tiers")
+    first = as_multiset(pipeline.refresh_tiers(spark, folder, paths).collect())
+    assert as_multiset(pipeline.refresh_tiers(spark, folder, paths).collect()) == first
+    assert store.versions(spark, paths.table("agg_cars")) == [1]

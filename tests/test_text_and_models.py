@@ -1,6 +1,7 @@
 import hashlib
 import json
 import threading
+import time
 from decimal import Decimal
 
 import pytest
@@ -132,25 +133,32 @@ def test_generate_once_per_distinct_prompt_and_isolates_failures(spark, scratch)
     assert store.exists(spark, f"{scratch}/answers")
 
 
-def test_answers_before_a_failure_are_kept(spark, scratch, monkeypatch):
+def stopping_chat():
+    """Stand-in backend whose worker ends on one prompt, as if lost, after the other tasks had time to finish."""
+
+    class StoppingChat:
+        model_id = "counting-chat"
+
+        def client(self):
+            def answer(messages, temperature, max_tokens):
+                if messages[-1]["content"] == "17":
+                    time.sleep(8)
+                    raise SystemExit("worker lost")
+                return messages[-1]["content"]
+            return answer
+
+    return StoppingChat()
+
+
+def test_answers_of_finished_tasks_outlive_the_job(spark, scratch):
+    df = spark.range(80).select("id", tx.chat_messages("sys", F.col("id").cast("string")).alias("messages"))
+    with pytest.raises(Exception, match="worker lost|crashed"):
+        models.generate_once(df, stopping_chat(), f"{scratch}/answers", calls_per_task=5)
     calls = spark.sparkContext.accumulator(0)
-    df = spark.range(40).select("id", tx.chat_messages("sys", F.col("id").cast("string")).alias("messages"))
-    generate, left = models.generate, [2]
-
-    def failing(*args, **kwargs):
-        if not left[0]:
-            raise RuntimeError("stopped")
-        left[0] -= 1
-        return generate(*args, **kwargs)
-
-    monkeypatch.setattr(models, "generate", failing)
-    with pytest.raises(RuntimeError, match="stopped"):
-        models.generate_once(df, counting_chat(calls), f"{scratch}/answers", calls_per_commit=10)
-    monkeypatch.setattr(models, "generate", generate)
-    assert 0 < calls.value < 40
-    out = models.generate_once(df, counting_chat(calls), f"{scratch}/answers", calls_per_commit=10)
-    assert {r.id: r.completion for r in out.collect()} == {n: str(n) for n in range(40)}
-    assert calls.value == 40
+    out = models.generate_once(df, counting_chat(calls), f"{scratch}/answers", calls_per_task=5)
+    assert {r.id: r.completion for r in out.collect()} == {n: str(n) for n in range(80)}
+    assert 1 <= calls.value <= 10
+    assert all(name.startswith("run=") for name in store.list_dirs(spark, f"{scratch}/answers"))
 
 
 def test_calls_of_one_task_wait_together(spark):
