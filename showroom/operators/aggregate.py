@@ -149,6 +149,24 @@ def utc_month(ts: Column) -> Column:
     return F.trunc(_utc_date(ts), "month")
 
 
+def later_sales(answers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per car and UTC month of the answer: how often it was found and recommended, and bought later.
+
+    ``answers`` has ``account_id, answered_at, car_name, recommended``.  An account's
+    latest purchase of a car tells whether any came after an answer, so several
+    purchases never multiply the answers.
+    """
+    latest = (purchases.where("account_id is not null and car_name is not null")
+              .groupBy("account_id", "car_name").agg(F.max("purchased_at").alias("last_bought")))
+    bought = F.coalesce(F.col("last_bought") > F.col("answered_at"), F.lit(False))
+    counts = (answers.join(latest, ["account_id", "car_name"], "left")
+              .groupBy("car_name", utc_month(F.col("answered_at")).alias("month"))
+              .agg(F.count(F.lit(1)).alias("retrieved"), F.count_if(bought).alias("retrieved_bought"),
+                   F.count_if("recommended").alias("recommended"),
+                   F.count_if(F.col("recommended") & bought).alias("recommended_bought")))
+    return counts.withColumn("share", F.try_divide("recommended_bought", "recommended"))
+
+
 def reviews_before_cars(reviews: DataFrame, cars: DataFrame) -> DataFrame:
     """Per month of first delivery: matched (review, car name) pairs, how many came
     before their car, and the longest wait in whole days."""

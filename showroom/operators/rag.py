@@ -78,6 +78,30 @@ def recommendation_prompt(context: Column, preference: Column) -> Column:
     return tx.render(tx.RECOMMENDATION_TEMPLATE, context=context, preference=preference)
 
 
+def text_contexts(requests: DataFrame, text: str, index: DataFrame, k: int = 2, embedder=None, **blocks) -> DataFrame:
+    """``text_key, query_text, context, cars`` for each distinct text with hits: one search per text.
+
+    ``cars`` are the distinct names among the hits.  Checkpointed, so the search runs
+    once however often the result is read.
+    """
+    texts = distinct_texts(requests, text)
+    hits = with_payload(search_texts(texts, index, k, (), embedder, **blocks), index, ("car_name", "automated_description"))
+    cars = hits.groupBy(TEXT_KEY).agg(F.array_sort(F.collect_set("car_name")).alias("cars"))
+    return (texts.join(assemble_context(hits.checkpoint(), TEXT_KEY), TEXT_KEY).join(cars, TEXT_KEY)
+            .select(TEXT_KEY, "query_text", "context", "cars").checkpoint())
+
+
+def answer_texts(contexts: DataFrame, backend, cache_path: str, max_tokens: int = 128, temperature: float = 0.0) -> DataFrame:
+    """Add ``recommendation`` and ``error`` to texts with their contexts: one model call per distinct prompt."""
+    prompt = recommendation_prompt(F.col("context"), F.col("query_text"))
+    asked = contexts.withColumn("messages", tx.chat_messages(tx.RECOMMENDATION_SYSTEM, prompt))
+    return (models.generate_once(asked, backend, cache_path, "messages", temperature, max_tokens)
+            .select(*contexts.columns, F.col("completion").alias("recommendation"), "error"))
+
+
+RECOMMENDED = ("context", "recommendation", "error")
+
+
 def recommend(requests: DataFrame, key: str, text: str, index: DataFrame, backend, cache_path: str,
               k: int = 2, max_tokens: int = 128, temperature: float = 0.0, embedder=None,
               **blocks) -> DataFrame:
@@ -87,19 +111,44 @@ def recommend(requests: DataFrame, key: str, text: str, index: DataFrame, backen
     or token-free text, or one with no hits, keeps its row with null context and
     recommendation.
     """
-    texts = distinct_texts(requests, text)
-    hits = search_texts(texts, index, k, (), embedder, **blocks)
-    contexts = assemble_context(with_payload(hits, index, ("car_name", "automated_description")), TEXT_KEY)
-    # One row per distinct text; checkpointed so the search behind it runs once
-    # although the model step reads it twice (to call, then to attach answers).
-    prompts = (contexts.join(texts, TEXT_KEY, "inner")
-               .select(TEXT_KEY, "context",
-                       tx.chat_messages(tx.RECOMMENDATION_SYSTEM,
-                                        recommendation_prompt(F.col("context"), F.col("query_text"))).alias("messages"))
-               .checkpoint())
-    answered = (models.generate_once(prompts, backend, cache_path, "messages", temperature, max_tokens)
-                .select(TEXT_KEY, "context", F.col("completion").alias("recommendation"), "error"))
-    keyed = requests.select(key, F.col(text).alias("buyer_preference"),
-                            text_key(F.col(text)).alias(TEXT_KEY))
-    return (keyed.join(answered, TEXT_KEY, "left")
-            .select(key, "buyer_preference", "context", "recommendation", "error"))
+    answered = answer_texts(text_contexts(requests, text, index, k, embedder, **blocks), backend, cache_path,
+                            max_tokens, temperature)
+    return _keyed(requests, key, text).join(answered.select(TEXT_KEY, *RECOMMENDED), TEXT_KEY, "left").drop(TEXT_KEY)
+
+
+def _keyed(requests: DataFrame, key: str, text: str) -> DataFrame:
+    return requests.select(key, F.col(text).alias("buyer_preference"), text_key(F.col(text)).alias(TEXT_KEY))
+
+
+def compare_contexts(stored: DataFrame, requests: DataFrame, key: str, text: str, contexts: DataFrame) -> DataFrame:
+    """Each request's new context beside what is stored for it: ``key, buyer_preference, text_key, context, old, due``.
+
+    ``due`` marks requests whose stored answer no longer serves: the context or the
+    preference is another, or the call for it had failed.  Keys that are stored but
+    have no request any more come with a null preference and context.
+    """
+    old = stored.select(key, F.struct("buyer_preference", *RECOMMENDED).alias("old"))
+    new = (_keyed(requests, key, text).join(contexts.select(TEXT_KEY, "context"), TEXT_KEY, "left")
+           .withColumn("requested", F.lit(True)))
+    same = (F.col("old.context").eqNullSafe(F.col("context")) & F.col("old.error").isNull()
+            & (F.col("old.buyer_preference").eqNullSafe(F.col("buyer_preference")) | F.col("context").isNull()))
+    return new.join(old, key, "full").withColumn("due", ~F.coalesce(same, F.lit(False)))
+
+
+def refresh_recommendations(stored: DataFrame, requests: DataFrame, key: str, text: str, index: DataFrame, backend,
+                            cache_path: str, k: int = 2, max_tokens: int = 128, temperature: float = 0.0,
+                            embedder=None, **blocks) -> DataFrame:
+    """Bring stored recommendations in line with a new index, asking the model only where it is due.
+
+    Returns the new table, as ``recommend`` would, with ``old`` (the stored row's
+    values, null for a new request) and ``requested`` (null for a row to remove).
+    """
+    contexts = text_contexts(requests, text, index, k, embedder, **blocks)
+    compared = compare_contexts(stored, requests, key, text, contexts).checkpoint()
+    due = compared.where("due and context is not null").select(TEXT_KEY).distinct()
+    answered = answer_texts(contexts.join(due, TEXT_KEY, "left_semi"), backend, cache_path, max_tokens, temperature)
+    asked = answered.select(TEXT_KEY, F.struct("recommendation", "error").alias("asked"))
+    given = F.when(F.col("due"), F.col("asked")).otherwise(F.struct("old.recommendation", "old.error"))
+    return (compared.join(asked, TEXT_KEY, "left")
+            .select(key, "buyer_preference", "context", given["recommendation"].alias("recommendation"),
+                    given["error"].alias("error"), "old", "requested"))

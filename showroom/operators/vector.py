@@ -173,6 +173,14 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, query_key: str, index
     return best_per_query(tiles, k, query_key, index_key, payload, distinct_by)
 
 
+def sum_vectors(df: DataFrame, key: str, dims: int, column: str = "embedding") -> DataFrame:
+    """``key, embedding, norm``: the sum of each key's vectors in double, added up before the shuffle."""
+    sums = [F.sum(F.col(column)[i].cast("double")) for i in range(dims)]
+    summed = df.where(F.col(column).isNotNull()).groupBy(key).agg(F.array(*sums).alias("embedding"))
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    return summed.withColumn("norm", F.sqrt(square))
+
+
 def cosine(a: Column, b: Column) -> Column:
     """Cosine of two float vectors computed in double, element by element."""
     dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
