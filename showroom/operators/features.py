@@ -17,6 +17,8 @@ from showroom.operators import embedding as emb
 
 # Row-level change kinds of the feed, in the order a merge applies them.
 CHANGE_TYPES = ("delete", "update_preimage", "update_postimage", "insert")
+# Changes whose keys and text hashes, some 20 MB, are sent to every task.
+FEW_CHANGES = 200_000
 INDEX_STATES = ("fresh", "stale", "missing", "orphaned")
 
 
@@ -111,16 +113,23 @@ def sync_index(index: DataFrame, feed: DataFrame, key: str = "Id", text: str = "
 
     Deleted keys leave; inserted and updated keys carry their new payload.  An
     updated row whose text is unchanged (a price edit, say) reuses the stored
-    vector of that text, found by its hash.
+    vector of that text, found by its hash.  Keys and hashes of a feed of up to
+    ``FEW_CHANGES`` rows are sent to the index, so that unchanged vectors stay where
+    they are; a larger feed is joined by shuffling both.
     """
     embedder = embedder or emb.HashingEmbedder()
     payload = [c for c in index.columns if c not in ("embedding", "norm", "text_hash", "model_id")]
-    changes = feed.filter(F.col("change_type") != "update_preimage")
-    kept = index.join(changes.select(key).distinct(), key, "left_anti")
-    upserts = (changes.filter(F.col("change_type").isin("insert", "update_postimage"))
-               .select(*payload).withColumn("text_hash", emb.text_hash(F.col(text))))
-    stored = (index.filter(F.col("model_id") == embedder.model_id)
-              .select("text_hash", "embedding", "norm").dropDuplicates(["text_hash"]))
+    changes = feed.filter(F.col("change_type") != "update_preimage").withColumn("text_hash", emb.text_hash(F.col(text))).checkpoint()
+    few = changes.count() <= FEW_CHANGES
+
+    def changed(column: str) -> DataFrame:
+        values = changes.select(column).distinct()
+        return F.broadcast(values) if few else values
+
+    kept = index.join(changed(key), key, "left_anti")
+    upserts = changes.filter(F.col("change_type").isin("insert", "update_postimage")).select(*payload, "text_hash")
+    stored = (index.filter(F.col("model_id") == embedder.model_id).select("text_hash", "embedding", "norm")
+              .join(changed("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"]))
     reused = upserts.join(stored, "text_hash", "inner").withColumn("model_id", F.lit(embedder.model_id))
     fresh = build_index(upserts.join(stored.select("text_hash"), "text_hash", "left_anti").drop("text_hash"),
                         key, text, embedder)

@@ -29,7 +29,8 @@ from showroom.functions.numeric import round_half_up
 from showroom.session import ship_package
 
 SCORE_PLACES = 6
-_CHUNK = 512
+# Bytes of scores that a task holds at once.
+CHUNK_BYTES = 16 << 20
 
 
 def _blocks(df: DataFrame, rows_per_block: int, at_least: int = 1) -> int:
@@ -37,34 +38,6 @@ def _blocks(df: DataFrame, rows_per_block: int, at_least: int = 1) -> int:
     return max(at_least, math.ceil(df.count() / rows_per_block))
 
 
-def _top_rows(key_row: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` largest keys, largest first."""
-    n = key_row.shape[0]
-    if k < n:
-        idx = np.argpartition(-key_row, k - 1)[:k]
-    else:
-        idx = np.arange(n)
-    return idx[np.argsort(-key_row[idx], kind="stable")]
-
-
-def _top_distinct(key_row: np.ndarray, labels: np.ndarray, k: int) -> list[int]:
-    n = key_row.shape[0]
-    m = min(n, 4 * k)
-    while True:
-        picked, seen = [], set()
-        for i in _top_rows(key_row, m):
-            label = labels[i]
-            if label in seen:
-                continue
-            seen.add(label)
-            picked.append(int(i))
-            if len(picked) == k:
-                return picked
-        if m == n:
-            return picked
-        m = min(n, m * 4)
-
-
 def _tile_scorer(k: int, qkey: str, ikey: str, payload: Sequence[str], distinct_by: str | None,
                  out_columns: list[str]):
     scale = 10.0 ** SCORE_PLACES
@@ -80,32 +53,29 @@ def _tile_scorer(k: int, qkey: str, ikey: str, payload: Sequence[str], distinct_
         queries = np.vstack(qpdf["embedding"].to_numpy()).astype(np.float64)
         qnorm = qpdf["norm"].to_numpy(dtype=np.float64)
         qkeys = qpdf[qkey].to_numpy()
-        # Larger is better: the rounded score first, then the smaller key.
+        # One whole number ranks a pair: the rounded score first, then the smaller key.
         tie = (n - 1 - np.arange(n)).astype(np.int64)
-        labels = ipdf[distinct_by].to_numpy() if distinct_by else None
-        kk = min(k, n)
+        groups, starts = n, None
+        if distinct_by:
+            codes = pd.factorize(ipdf[distinct_by], use_na_sentinel=False)[0]
+            by_label = np.argsort(codes, kind="stable")
+            starts = np.flatnonzero(np.diff(codes[by_label], prepend=-1))
+            docs, dnorm, tie, groups = docs[by_label], dnorm[by_label], tie[by_label], len(starts)
+        kk = min(k, groups)
+        chunk = max(1, CHUNK_BYTES // (8 * n))
         rows_q, rows_i, scores = [], [], []
-        for start in range(0, len(queries), _CHUNK):
-            stop = min(start + _CHUNK, len(queries))
+        for start in range(0, len(queries), chunk):
+            stop = min(start + chunk, len(queries))
             sims = (queries[start:stop] @ docs.T) / (qnorm[start:stop, None] * dnorm[None, :])
-            rounded = np.floor(sims * scale + 0.5).astype(np.int64)
-            key = rounded * n + tie[None, :]
-            if labels is None:
-                if kk < n:
-                    idx = np.argpartition(-key, kk - 1, axis=1)[:, :kk]
-                else:
-                    idx = np.broadcast_to(np.arange(n), key.shape)
-                order = np.argsort(-np.take_along_axis(key, idx, 1), axis=1, kind="stable")
-                idx = np.take_along_axis(idx, order, 1)
-                rows_q.append(np.repeat(np.arange(start, stop), kk))
-                rows_i.append(idx.ravel())
-                scores.append(np.take_along_axis(rounded, idx, 1).ravel() / scale)
-            else:
-                for r in range(stop - start):
-                    picks = np.asarray(_top_distinct(key[r], labels, kk), dtype=np.int64)
-                    rows_q.append(np.full(len(picks), start + r))
-                    rows_i.append(picks)
-                    scores.append(rounded[r, picks] / scale)
+            key = np.floor(sims * scale + 0.5).astype(np.int64) * n + tie[None, :]
+            if starts is not None:
+                key = np.maximum.reduceat(key, starts, axis=1)
+            if kk < groups:
+                key = -np.partition(-key, kk - 1, axis=1)[:, :kk]
+            best = -np.sort(-key, axis=1)
+            rows_q.append(np.repeat(np.arange(start, stop), kk))
+            rows_i.append((n - 1 - best % n).ravel())
+            scores.append((best // n).ravel() / scale)
         rows_q, rows_i = np.concatenate(rows_q), np.concatenate(rows_i)
         out = ipdf.iloc[rows_i][[ikey, *payload]].reset_index(drop=True)
         out.insert(0, qkey, qkeys[rows_q])
@@ -150,7 +120,7 @@ def search_columns(payload: Sequence[str], index_key: str, distinct_by: str | No
 def knn_join(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str = "Id",
              payload: Sequence[str] = (), distinct_by: str | None = None,
              query_blocks: int | None = None, index_blocks: int | None = None,
-             query_block_rows: int = 20_000, index_block_rows: int = 50_000) -> DataFrame:
+             query_block_rows: int = 100_000, index_block_rows: int = 50_000) -> DataFrame:
     """Exact top-``k`` indexed rows for every query row.
 
     Both inputs carry ``embedding`` and ``norm``; rows with a null or zero

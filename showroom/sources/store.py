@@ -67,6 +67,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
@@ -168,9 +175,7 @@ def _marker(path: str, version: int) -> str:
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """The highest version that was written to its end."""
-    fs, hpath = _fs(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return max((int(n.removeprefix(_MARKER)) for n in names if n.startswith(_MARKER)), default=None)
+    return max((int(n.removeprefix(_MARKER)) for n in list_files(spark, path) if n.startswith(_MARKER)), default=None)
 
 
 def next_version(spark: SparkSession, path: str) -> int:

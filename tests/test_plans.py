@@ -3,7 +3,7 @@
 import os
 
 from showroom.operators import embedding as emb
-from showroom.operators import vector
+from showroom.operators import features, vector
 from showroom.plans import search, tiers
 from showroom.sources import tables
 
@@ -43,3 +43,16 @@ def test_search_keeps_only_top_rows_before_and_after_the_shuffle(spark, data_dir
     text = hits._jdf.queryExecution().optimizedPlan().toString() + plan(hits)
     assert "WindowGroupLimit" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_sync_leaves_unchanged_vectors_in_place(spark, scratch):
+    """Only stored rows whose key or text is in the feed are shuffled."""
+    schema = "Id string, car_name string, automated_description string"
+    old = spark.createDataFrame([(f"{i}", "Alpha", f"text {i % 50}") for i in range(200)], schema)
+    new = spark.createDataFrame([(f"{i}", "Alpha" if i else "Beta", f"text {i % 50}") for i in range(199)], schema)
+    features.build_index(old).write.parquet(f"{scratch}/index")
+    synced = features.sync_index(spark.read.parquet(f"{scratch}/index"), features.change_feed(old, new))
+    kept = plan(synced).split("Union")[1].split("BroadcastExchange")[0]
+    assert "LeftAnti" in kept and "BroadcastHashJoin" in kept and "hashpartitioning" not in kept
+    assert plan(synced).count("LeftSemi, BuildRight") >= 1
+    assert synced.count() == 199

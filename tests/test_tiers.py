@@ -197,3 +197,28 @@ def test_stream_rule_metrics_equal_batch_report(spark, scratch):
     pipeline.ingest(spark, source, "car_reviews", paths, "car_review_raw")
     got = {r.rule: (r.passed, r.failed, r.total) for r in pipeline.stream_rule_metrics(spark, paths).collect()}
     assert got == {"valid_review": (1, 2, 3), "valid_rating": (2, 1, 3)}
+
+
+def test_salts_follow_the_first_input_and_stay(spark, scratch, monkeypatch):
+    small, large = (pipeline.TierPaths(f"{scratch}/{n}") for n in ("small", "large"))
+    monkeypatch.setattr(store, "size_bytes", lambda spark, path: 60 * pipeline.STATE_BYTES_PER_PARTITION if "large" in path else 10)
+    assert pipeline.join_salts(spark, small, "car_360") == pipeline.LEAST_JOIN_SALTS
+    assert pipeline.join_salts(spark, large, "car_360") == 20
+    monkeypatch.setattr(store, "size_bytes", lambda spark, path: 10 ** 15)
+    assert pipeline.join_salts(spark, small, "car_360") == pipeline.LEAST_JOIN_SALTS
+
+
+def test_rule_counts_survive_a_stop_before_they_are_kept(spark, scratch, monkeypatch):
+    paths = pipeline.TierPaths(f"{scratch}/tiers")
+    keep = pipeline.keep_rule_counts
+    for n, kept in enumerate((True, False, True)):
+        cars_df(spark, [car(f"C{n}", "Alpha", sync=n)]).write.parquet(f"{scratch}/source/car_records.parquet/arrival={n}")
+        reviews_df(spark, [review(f"R{n}", "Alpha", None if n == 1 else 4, "x", sync=n)]) \
+            .write.parquet(f"{scratch}/source/car_reviews.parquet/arrival={n}")
+        pipeline.ingest(spark, f"{scratch}/source", "car_records", paths, "cars_raw", register=False)
+        pipeline.ingest(spark, f"{scratch}/source", "car_reviews", paths, "car_review_raw", register=False)
+        monkeypatch.setattr(pipeline, "keep_rule_counts", keep if kept else lambda *args: None)
+        got = {r.rule: (r.passed, r.failed) for r in pipeline.stream_rule_metrics(spark, paths).collect()}
+        joined = (n + 1) ** 2
+        if kept:
+            assert got == {"valid_review": (joined, 0), "valid_rating": (joined - (n + 1) * (n >= 1), (n + 1) * (n >= 1))}

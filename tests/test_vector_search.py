@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showroom.operators import ann, vector
+from showroom.plans import search
 
 
 def _rows(n, dims, rng, dup_every=5):
@@ -124,3 +125,29 @@ def test_cells_reach_a_fixed_point_and_full_probe_is_exact(spark):
     assert sorted(map(key, exact)) == sorted(map(key, approx))
     recall = ann.recall(spark.createDataFrame(exact), spark.createDataFrame(approx), "qid").first()
     assert recall.mean_recall == 1.0
+
+
+def test_index_rows_go_only_where_their_cell_is_probed(spark):
+    probed = spark.createDataFrame([(f"q{i}", 0) for i in range(25)] + [("q0", 2)], "qid string, cell int")
+    rows = spark.createDataFrame([(i, i % 3) for i in range(90)], "Id long, cell int")
+    got = {r.cell: (r._qbs, r._subs) for r in ann.cell_blocks(probed, rows, 10, 20).collect()}
+    assert got == {0: (3, 2), 2: (1, 2)}  # nothing probes cell 1
+
+
+def test_recall_with_few_cells_probed(spark, data_dir):
+    got = search.ann_recall_report(spark, f"{data_dir}/sf0.01").first()
+    assert got.queries > 0 and got.mean_recall >= 0.8
+
+
+def test_scores_are_held_in_small_parts(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    qv, dv = _rows(30, 8, rng), _rows(60, 8, rng)
+    labels = [f"car{i % 7}" for i in range(len(dv))]
+    frames = _frame(spark, "q", qv).toPandas(), _frame(spark, "d", dv, labels).toPandas()
+    frames = [f[f["norm"] > 0] for f in frames]
+    for by in (None, "car"):
+        score = vector._tile_scorer(2, "qid", "did", ["car"], by, ["qid", "did", "car", "score"])
+        monkeypatch.setattr(vector, "CHUNK_BYTES", 16 << 20)
+        whole = score(*frames)
+        monkeypatch.setattr(vector, "CHUNK_BYTES", 1)
+        assert whole.equals(score(*frames)) and len(whole) == 2 * len(frames[0])
