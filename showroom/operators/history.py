@@ -52,3 +52,30 @@ def merge_history(history: DataFrame | None, new: DataFrame, key: str, order: st
 def valid_at(history: DataFrame, moment: Column, order: str) -> DataFrame:
     """The rows that held at a moment: begun, and not yet followed by another version."""
     return history.where((F.col(order) <= moment) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > moment)))
+
+
+def holding_at(events: DataFrame, at: str, name: str, intervals: DataFrame, begin: str, end: str = VALID_TO) -> DataFrame:
+    """Events joined to every interval of their ``name`` that held at time ``at``; events without one keep nulls.
+
+    Both sides meet by name and month, so an event is compared only with what held
+    in its month, and a very common name is spread over as many tasks as months.
+    Intervals are ``begin`` included to ``end`` excluded, and open without an end.
+    """
+    last = events.agg(F.max(at)).first()[0]
+    until = F.least(F.coalesce(end, F.lit(last)), F.lit(last))
+    month = F.date_trunc("month", F.col(begin))
+    sliced = (intervals.where(F.col(begin) <= F.lit(last))
+              .withColumn("_month", F.explode(F.sequence(month, F.date_trunc("month", until), F.expr("interval 1 month")))))
+    e = events.withColumn("_month", F.date_trunc("month", at)).alias("e")
+    i = sliced.withColumnRenamed(name, "_name").alias("i")
+    held = (F.col(f"i.{begin}") <= F.col(f"e.{at}")) & (F.col(f"i.{end}").isNull() | (F.col(f"i.{end}") > F.col(f"e.{at}")))
+    return (e.join(i, (F.col(f"e.{name}") == F.col("i._name")) & (F.col("e._month") == F.col("i._month")) & held, "left")
+            .select("e.*", *[F.col(f"i.{c}") for c in intervals.columns if c != name]).drop("_month"))
+
+
+def last_changes(versions: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """``key, before, after, changed_at``: the latest version whose ``value`` differs from the one before; nulls are passed over."""
+    previous = F.lag(value).over(Window.partitionBy(key).orderBy(order))
+    changes = versions.where(F.col(value).isNotNull()).select(key, order, value, previous.alias("before")).where(F.col("before") != F.col(value))
+    newest = changes.groupBy(key).agg(F.max(F.struct(F.col(order).alias("changed_at"), "before", F.col(value).alias("after"))).alias("last"))
+    return newest.select(key, "last.before", "last.after", "last.changed_at")
