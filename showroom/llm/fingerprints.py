@@ -59,24 +59,52 @@ def likeness(a: Column, b: Column) -> Column:
     return 1.0 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 
-def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, fingerprint: str = "fingerprint") -> DataFrame:
+# Fingerprints with equal keys in a table; where more meet, they are told apart by further bits.
+MEETING = 256
+
+
+def _masks(bits: list[int], blocks: int, equal: int) -> list[int]:
+    """The bits cut into ``blocks``, and a mask for each choice of ``equal`` of them, as signed numbers."""
+    cuts = [len(bits) * i // blocks for i in range(blocks + 1)]
+    parts = [sum(1 << b for b in bits[cuts[i]:cuts[i + 1]]) for i in range(blocks)]
+    masks = [sum(chosen) for chosen in combinations(parts, equal)]
+    return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
+
+
+def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, fingerprint: str = "fingerprint",
+               meeting: int = MEETING) -> DataFrame:
     """All pairs of different fingerprints with at most ``radius`` different bits: ``a < b, distance``.
 
     The bits are cut into ``blocks``.  Two such fingerprints are equal in at least
     ``blocks - radius`` of them, so there is one table for each choice of that many
-    blocks, keyed by them, and only rows with equal keys meet.  Each fingerprint
+    blocks, keyed by them, and only rows with equal keys meet.  Where more than
+    ``meeting`` would, the other bits are cut and chosen from in the same way, so a
+    large group of similar texts is split and no pair is lost.  Each fingerprint
     takes part once, however many texts share it; null takes no part.
     """
     if not 0 <= radius < blocks:
         raise ValueError("radius must be below the number of blocks")
-    cuts = [BITS * i // blocks for i in range(blocks + 1)]
-    masks = [((1 << (cuts[i + 1] - cuts[i])) - 1) << cuts[i] for i in range(blocks)]
-    choices = [sum(masks[i] for i in chosen) for chosen in combinations(range(blocks), blocks - radius)]
-    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in choices]
+    equal = blocks - radius
+    first = _masks(list(range(BITS)), blocks, equal)
+    second = [_masks([b for b in range(BITS) if not m >> b & 1], blocks, equal) for m in first]
     distinct = prints.select(F.col(fingerprint).alias("print")).where("print is not null").distinct()
-    keyed = distinct.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed]))
-                            .alias("table", "key"))
-    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (keyed.withColumnRenamed("print", "a").join(keyed.withColumnRenamed("print", "b"), ["table", "key"])
-            .where(F.col("a") < F.col("b")).withColumn("distance", distance).where(F.col("distance") <= radius)
-            .select("a", "b", "distance").distinct())
+    keyed = distinct.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in first]))
+                            .alias("table", "key")).checkpoint()
+    crowded = keyed.groupBy("table", "key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > meeting).drop("rows")
+    more = F.element_at(F.array(*[F.array(*map(F.lit, masks)) for masks in second]), F.col("table") + 1)
+    split = (keyed.join(crowded, ["table", "key"], "left_semi").select("print", "table", "key", F.posexplode(more).alias("part", "mask"))
+             .select("print", "table", "part", F.col("key").bitwiseOR(F.col("print").bitwiseAND(F.col("mask"))).alias("key")))
+    rows = keyed.join(crowded, ["table", "key"], "left_anti").select("print", "table", F.lit(-1).alias("part"), "key").unionByName(split)
+    a, b = rows.alias("a"), rows.alias("b")
+    distance = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print")))
+    meets = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("table", "part", "key")]
+    near = (F.col("a.print") < F.col("b.print")) & (distance <= radius)
+    return (a.join(b, reduce(lambda x, y: x & y, [*meets, near]))
+            .select(F.col("a.print").alias("a"), F.col("b.print").alias("b"), distance.alias("distance")).distinct())
+
+
+def near_counts(prints: DataFrame, radius: int = 3, fingerprint: str = "fingerprint") -> DataFrame:
+    """``fingerprint, others``: for each fingerprint with any, how many others are within ``radius`` bits."""
+    pairs = near_pairs(prints, radius, fingerprint=fingerprint)
+    return (pairs.select(F.explode(F.array("a", "b")).alias(fingerprint))
+            .groupBy(fingerprint).agg(F.count(F.lit(1)).alias("others")))

@@ -113,13 +113,22 @@ def mix(docs: DataFrame) -> DataFrame:
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus itself: every document as often as the mix takes it, with its own columns.
 
-    Which documents are taken is decided on ids and sizes; texts are joined to
-    the decision once.
+    Which documents are taken is decided on ids, sizes and hashes of texts, and texts
+    are joined to the decision once.  So null ids and ids that several documents share
+    are decided one by one.  Only rows equal in id, source and text are not told apart:
+    if a source's target falls among them, each is in by a hash of its place, with the
+    chance that gives the right number.
     """
-    times = mix(docs).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times")) \
-        .withColumnRenamed("doc_id", "_taken_id")
-    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-    return taken.withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    same = ["doc_id", "source", "key"]
+    times = (mix(docs).groupBy(*same).agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("rows"))
+             .where("times > 0").select(*[F.col(c).alias(f"taken_{c}") for c in same], "times", "rows"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", F.xxhash64("text").alias("key"),
+                       F.xxhash64(F.monotonically_increasing_id()).alias("place"))
+    equal = [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in same]
+    chosen = F.pmod("place", "rows") < F.pmod("times", "rows")
+    copies = F.floor(F.col("times") / F.col("rows")) + chosen.cast("int")
+    return (rows.join(times, equal[0] & equal[1] & equal[2]).withColumn("copies", copies.cast("int"))
+            .where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,17 @@ def test_repeated_rows_are_each_counted(spark):
     df = spark.createDataFrame([(1, "a b", "s")] * 4 + [(2, "c", "s")], "doc_id long, text string, source string")
     got = mixing.mix(df).collect()
     assert len(got) == 5 and {r.source_size for r in got} == {9}
+
+
+def test_repeated_corpus_meets_targets_with_odd_ids(spark):
+    """Rows without an id, with a shared id, and wholly equal ones: each source gets about its target."""
+    rows = [(None, f"one two three {i}", "a") for i in range(400)] + [(7, f"w {i} x", "b") for i in range(300)]
+    rows += [(i, f"some words here {i}", "c") for i in range(500)] + [(None, "same text again", "d")] * 600
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, source string, times int").repartition(4)
+    targets = {r.source: r.target for r in mixing.mix(docs).select("source", "target").distinct().collect()}
+    taken = {}
+    for r in mixing.repeat_documents(docs).collect():
+        assert r.times == 5
+        taken[r.source] = taken.get(r.source, 0) + len(r.text.split())
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= (0.1 * target if source == "d" else 4)
