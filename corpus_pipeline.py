@@ -8,6 +8,7 @@ executor never repeats more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showroom.llm import mixing, near_duplicates, privacy, tokens, toxicity
 from showroom.llm.labelled import fit
@@ -15,11 +16,13 @@ from showroom.sources import store, tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose worst passage scores below the limit for toxicity."""
+    """Documents whose worst passage scores below the limit for toxicity; those without text stay."""
     labels = spark.read.parquet(tables.table_path(folder, "labels"))
     model = fit(docs, labels, "toxic", toxicity.train)
-    scored = toxicity.score(docs, model, out="_toxicity")
-    return scored.where(f"_toxicity < {toxicity.TOXIC_FROM}").select(*docs.columns)
+    column = "toxicity"
+    while column in docs.columns:
+        column += "_"
+    return toxicity.score(docs, model, out=column).where(F.col(column) < toxicity.TOXIC_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,12 +36,12 @@ def take_out_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; those without words have no part in it."""
     return mixing.repeat_documents(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document in the mix, with its id and source."""
+    """Token ids of every document in the mix, with its id and source; no text gives no ids."""
     return tokens.encode(docs, tokens.ranks_file()).select("doc_id", "source", "token_ids")
 
 
