@@ -71,7 +71,7 @@ def _masks(bits: list[int], blocks: int, equal: int) -> list[int]:
     return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
 
 
-def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, fingerprint: str = "fingerprint",
+def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 5, fingerprint: str = "fingerprint",
                meeting: int = MEETING) -> DataFrame:
     """All pairs of different fingerprints with at most ``radius`` different bits: ``a < b, distance``.
 
@@ -87,9 +87,9 @@ def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, fingerprint:
     equal = blocks - radius
     first = _masks(list(range(BITS)), blocks, equal)
     second = [_masks([b for b in range(BITS) if not m >> b & 1], blocks, equal) for m in first]
-    distinct = prints.select(F.col(fingerprint).alias("print")).where("print is not null").distinct()
+    distinct = prints.select(F.col(fingerprint).alias("print")).where("print is not null").distinct().checkpoint()
     keyed = distinct.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in first]))
-                            .alias("table", "key")).checkpoint()
+                            .alias("table", "key"))
     crowded = keyed.groupBy("table", "key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > meeting).drop("rows")
     more = F.element_at(F.array(*[F.array(*map(F.lit, masks)) for masks in second]), F.col("table") + 1)
     split = (keyed.join(crowded, ["table", "key"], "left_semi").select("print", "table", "key", F.posexplode(more).alias("part", "mask"))
