@@ -1,12 +1,12 @@
 """Personal data: finding it, finding the words that give it away, and taking both out.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Removing those is not enough if another word of the text tells which it was.  How
-much a word reveals is measured on the whole corpus: the information that it gives
-about an entity, as a share of all the information in the entity.  It nears 1 if
-the word stands only in texts with that entity, and is 0 if the word says nothing
-about it.  Words above a threshold are taken out like the entity itself, wherever
-they stand in a text that holds it.
+Removing those is not enough if another word of the text tells which it was.  What
+a word reveals is measured on the whole corpus, in bits: how much is still unknown
+about an entity once the word is known, and how much less that is than without the
+word.  Both follow from the share of the word's texts that hold the entity, so a
+larger corpus of the same kind changes no verdict.  Revealing words are taken out
+like the entity itself, wherever they stand in a text that holds it.
 
 Everything here is made of Spark's own functions.  Places count code points from
 0, and an end is the place after the last one.
@@ -31,9 +31,11 @@ IP_PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])$"
 
 # A word that can reveal an entity: four letters or more, and no part of a code with digits.
 TERM = r"(?<![\p{L}\p{M}\p{N}_])\p{L}[\p{L}\p{M}]{3,}+(?![\p{N}_])"
-# The share of information from which a word is taken out.
-REVEALS_FROM = 0.9
-# A word is judged as if it stood in so many more texts, which hold the entity as often as any text does.
+# A word is taken out if it leaves at most so many bits of an entity unknown: 1 is the toss of a coin.
+UNKNOWN_UP_TO = 1.0
+# It must also have told so many bits, or every word would reveal what most texts hold.
+TOLD_FROM = 1.0
+# A word is judged as if it stood in so many more texts without the entity.
 MORE_TEXTS = 0.5
 
 _SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -96,14 +98,22 @@ def distinct_words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
-def share_revealed(together: Column, term_texts: Column, entity_texts: Column, texts: Column) -> Column:
-    """Of the information in an entity, the share that is known with the word.
+def reveals(together: Column, term_texts: Column, entity_texts: Column, texts: Column) -> Column:
+    """Whether a word that stands with an entity in ``together`` texts gives it away."""
+    unknown = -F.log2(together / (term_texts + MORE_TEXTS))
+    unknown_before = -F.log2(entity_texts / texts)
+    return (unknown <= UNKNOWN_UP_TO) & (unknown_before - unknown >= TOLD_FROM)
 
-    The fewer texts a word stands in, the more it is judged like any other word.
+
+def entity_groups(held: DataFrame) -> DataFrame:
+    """``copy, held_in, entity_texts``: the entities of each text, as one where they stand in the same texts.
+
+    Such entities are revealed by the same words, so a list of thousands of addresses
+    that stand nowhere else is judged once.  ``held_in`` is a hash of the set of texts.
     """
-    chance = F.least(entity_texts / texts, F.lit(0.999))
-    with_word = (together + MORE_TEXTS * chance) / (term_texts + MORE_TEXTS)
-    return 1 - F.log2(with_word) / F.log2(chance)
+    entities = held.select("copy", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
+    groups = entities.groupBy("entity").agg(F.bit_xor("copy").alias("held_in"), F.count(F.lit(1)).alias("entity_texts"))
+    return entities.join(groups, "entity").select("copy", "held_in", "entity_texts").distinct()
 
 
 def revealing_words(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame:
@@ -113,8 +123,6 @@ def revealing_words(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame
     """
     spark = docs.sparkSession
     held = found.where("rest is not null").select("copy", "spans", "rest").dropDuplicates(["copy"])
-    entities = held.select("copy", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
-    entities = entities.join(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_texts")), "entity")
     text = F.coalesce("text", F.lit(""))
     spread = (docs.select(text.alias("text"), F.xxhash64(text).alias("copy")).dropDuplicates(["copy"])
               .select(F.explode(distinct_words(blanked(F.col("text"), personal_spans(F.col("text"))))).alias("term"))
@@ -123,13 +131,14 @@ def revealing_words(docs: DataFrame, found: DataFrame, folder: str) -> DataFrame
     texts = found.agg(F.approx_count_distinct("copy", 0.01).alias("texts"))
     # Most words stand in too many other texts to reveal the entity, even if they stood in all texts with it.
     at_most = F.least("entity_texts", "term_texts")
-    pairs = (words.join(entities, "copy").join(F.broadcast(texts))
-             .where(share_revealed(at_most, F.col("term_texts"), F.col("entity_texts"), F.col("texts")) >= REVEALS_FROM))
+    pairs = (words.join(entity_groups(held), "copy").join(F.broadcast(texts))
+             .where(reveals(at_most, F.col("term_texts"), F.col("entity_texts"), F.col("texts"))))
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
-    revealing = (pairs.groupBy("entity", "term", "entity_texts", "term_texts", "texts").agg(F.count(F.lit(1)).alias("together"))
-                 .where(share_revealed(*map(F.col, ("together", "term_texts", "entity_texts", "texts"))) >= REVEALS_FROM))
-    return pairs.join(revealing, ["entity", "term"], "left_semi").groupBy("copy").agg(F.collect_set("term").alias("words"))
+    revealing = (pairs.groupBy("held_in", "term", "entity_texts", "term_texts", "texts").agg(F.count(F.lit(1)).alias("together"))
+                 .where(reveals(*map(F.col, ("together", "term_texts", "entity_texts", "texts")))))
+    return (pairs.join(revealing, ["held_in", "entity_texts", "term"], "left_semi")
+            .groupBy("copy").agg(F.collect_set("term").alias("words")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -185,7 +194,10 @@ def take_out(docs: DataFrame) -> DataFrame:
 
 
 def span_report(docs: DataFrame) -> DataFrame:
-    """Counts and places of personal data for each document; places are written ``kind:start:end``."""
+    """Counts and places of personal data for each document; places are written ``kind:start:end``.
+
+    ``term_chars`` tells how many characters of other words go with it.
+    """
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -196,9 +208,10 @@ def span_report(docs: DataFrame) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     counts = map(count, ("email", "ip", "card", "phone"))
-    return (found.select("doc_id", *counts, places(F.col("spans")).alias("base"), terms.alias("terms"))
+    lost = F.aggregate("terms", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]).alias("term_chars")
+    return (found.select("doc_id", *counts, places(F.col("spans")).alias("base"), terms.alias("terms"), lost)
             .select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"),
-                    F.array_join(F.filter(F.array("base", "terms"), lambda s: s != ""), ",").alias("spans")))
+                    F.array_join(F.filter(F.array("base", "terms"), lambda s: s != ""), ",").alias("spans"), "term_chars"))
 
 
 def document_privacy(spark: SparkSession, folder: str) -> DataFrame:

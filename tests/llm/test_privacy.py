@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from showroom.llm import privacy
 
 PATTERNS = {
@@ -91,5 +93,51 @@ def test_revealing_words_go_wherever_they_stand(spark):
     assert texts[1] == f'<TERM> {far}"<TERM>" <EMAIL>, <PHONE> {far}(<TERM>) is <TERM>'
 
 
+def revealing(texts):
+    """For each text the words that leave at most one bit of an address in it unknown, by plain counting."""
+    addresses = [set(re.findall(r"\S+@\S+", t)) for t in texts]
+    words = [set(re.findall(r"[a-z]{4,}", re.sub(r"\S+@\S+", " ", t))) for t in texts]
+
+    def gives_away(word, address):
+        with_word = [i for i, w in enumerate(words) if word in w]
+        share = sum(address in addresses[i] for i in with_word) / (len(with_word) + 0.5)
+        return share >= 0.5 and share >= 2 * sum(address in a for a in addresses) / len(texts)
+
+    return [{w for w in words[i] if any(gives_away(w, a) for a in addresses[i])} for i in range(len(texts))]
+
+
+def test_revealing_words_against_plain_counts(spark):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60)]
+    # Two addresses always stand together, one stands in most texts, and "insider" stands mostly beside a third.
+    texts = []
+    for i in range(150):
+        found = (["all@mail.test"] * (i % 5 > 0) + ["a@mail.test", "b@mail.test"] * (i % 30 == 0)
+                 + [f"u{rng.randrange(40)}@mail.test"] * (i % 3 == 0) + ["in@mail.test"] * (i < 6))
+        texts.append(" ".join([f"no {i}", *rng.sample(vocabulary, rng.randrange(6)), *["insider"] * (i < 8), *found]))
+    want = revealing(texts)
+    # Five such corpora with other words and addresses, but for the one in most texts, have the same revealing words.
+    for times in (1, 5):
+        def renamed(text, n):
+            other = re.sub(r"(?<!all)@mail", f"@mail{n}", text)
+            return re.sub(r"(?<= )[a-z]{4,}(?= |$)", lambda m: m[0] + "xyzuv"[n], other)
+        rows = [(1000 * n + i, renamed(t, n)) for n in range(times) for i, t in enumerate(texts)]
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        got = {r.doc_id: r for r in privacy.span_report(df).collect()}
+        for doc_id, text in rows:
+            places = [tuple(map(int, s.split(":")[1:])) for s in got[doc_id].spans.split(",") if s.startswith("term")]
+            assert {text[a:b][:-1] for a, b in places} == want[doc_id % 1000], text
+            assert got[doc_id].term_chars == sum(b - a for a, b in places)
+    assert "insider" in want[0] and "insider" not in want[7]
+
+
+def test_addresses_in_the_same_texts_are_judged_as_one(spark):
+    many = " ".join(f"u{i}@mail.test" for i in range(2000))
+    held = spark.createDataFrame([(1, f"quibbler {many}"), (2, "quibbler u1@mail.test")], "copy long, text string") \
+        .select("copy", privacy.personal_spans(F.col("text")).alias("spans"))
+    rows = sorted((r.copy, r.entity_texts) for r in privacy.entity_groups(held).collect())
+    assert rows == [(1, 1), (1, 2), (2, 2)]
+
+
 def test_no_documents(spark):
     assert privacy.span_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
