@@ -45,6 +45,11 @@ def summarize(df: DataFrame, key: str = "car_name", rating: str = "car_rating",
     )
 
 
+def unite_texts(texts: DataFrame) -> DataFrame:
+    """One row per (car name, text) from several, with their rating sums and counts added up."""
+    return texts.groupBy("car_name", "car_review").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+
+
 def summarize_texts(texts: DataFrame) -> DataFrame:
     """``summarize`` from one or more rows per (car name, text) with rating sum ``_sum`` and count ``_n``."""
     agg = texts.groupBy("car_name").agg(

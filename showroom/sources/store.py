@@ -173,9 +173,14 @@ def _marker(path: str, version: int) -> str:
     return f"{path}/{_MARKER}{version:06d}"
 
 
+def complete_versions(spark: SparkSession, path: str) -> set[int]:
+    """The versions that were written to their end."""
+    return {int(n.removeprefix(_MARKER)) for n in list_files(spark, path) if n.startswith(_MARKER)}
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """The highest version that was written to its end."""
-    return max((int(n.removeprefix(_MARKER)) for n in list_files(spark, path) if n.startswith(_MARKER)), default=None)
+    return max(complete_versions(spark, path), default=None)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
@@ -183,10 +188,13 @@ def next_version(spark: SparkSession, path: str) -> int:
     return (known[-1] + 1) if known else 1
 
 
-def write_version(df: DataFrame, path: str, version: int, state: str = "") -> str:
-    """Write one numbered snapshot and only then mark it as complete, with ``state`` in its marker."""
+def write_version(df: DataFrame, path: str, version: int, state: str = "", by: str | None = None) -> str:
+    """Write one numbered snapshot and only then mark it as complete, with ``state`` in its marker.
+
+    ``by`` names a column whose values get a folder each.
+    """
     target = f"{path}/v={version:06d}"
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").parquet(target, partitionBy=by)
     write_text(df.sparkSession, _marker(path, version), state)
     return target
 

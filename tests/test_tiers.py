@@ -150,10 +150,10 @@ def test_incremental_gold_resumes_and_writes_only_touched_names(spark, scratch,
         pipeline.ingest(spark, source, "car_reviews", paths, "car_review_raw", register=False)
         silver = pipeline.build_silver(spark, paths)
 
-        def stopping(df, path, version, stopped_table=stopped_table):
+        def stopping(df, path, version, stopped_table=stopped_table, **more):
             if path.endswith(stopped_table):
                 raise RuntimeError("stopped")
-            return write(df, path, version)
+            return write(df, path, version, **more)
 
         monkeypatch.setattr(store, "write_version", stopping)
         with pytest.raises(Exception, match="stopped"):
