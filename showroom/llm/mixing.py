@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showroom.sources import tables
+from showroom.sources import store, tables
 
 # Ranges of one level; the two levels cut a source into the square of this.
 RANGES = 512
@@ -106,6 +106,10 @@ def mix(docs: DataFrame) -> DataFrame:
     """
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                         F.xxhash64("text").alias("key"))
+    # Sizes are needed several times; kept beside the ids, they cost one pass over the texts.
+    path = f"{store.job_dir(docs.sparkSession, 'mix')}/sizes"
+    sized.write.parquet(path)
+    sized = docs.sparkSession.read.schema(sized.schema).parquet(path)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     return take_to_targets(sized, source_targets(sizes))
 
