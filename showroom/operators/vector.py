@@ -8,7 +8,7 @@ every (query, indexed row) pair, so it is tiled: queries are hashed into
 ``QB`` blocks and indexed rows into ``IB`` blocks, each query row is sent to
 every index block and each indexed row to every query block, and each of the
 ``QB x IB`` tiles is scored in one task with NumPy matrix products in bounded
-chunks.  A tile emits only its best ``k`` rows per query; a window then keeps
+chunks: in single precision first, and exactly where a hit is possible.  A tile emits only its best ``k`` rows per query; a window then keeps
 the best ``k`` of those per query.  No pair is ever a row, nothing passes
 through the driver, and a tile's memory is bounded by the block sizes,
 whatever the number of queries or indexed rows.
@@ -29,8 +29,11 @@ from showroom.functions.numeric import round_half_up
 from showroom.session import ship_package
 
 SCORE_PLACES = 6
-# Bytes of scores that a task holds at once.
-CHUNK_BYTES = 16 << 20
+# Bytes of scores that a task holds at once, and the documents that they are for.
+CHUNK_BYTES = 2 << 20
+DOC_ROWS = 2_048
+# Documents that set the limits, and pairs above them that wait for their exact score.
+FIRST_ROWS, PAIRS_HELD = 4_096, 1_000_000
 
 
 def _blocks(df: DataFrame, rows_per_block: int, at_least: int = 1) -> int:
@@ -38,48 +41,74 @@ def _blocks(df: DataFrame, rows_per_block: int, at_least: int = 1) -> int:
     return max(at_least, math.ceil(df.count() / rows_per_block))
 
 
-def _tile_scorer(k: int, qkey: str, ikey: str, payload: Sequence[str], distinct_by: str | None,
-                 out_columns: list[str]):
+def _needed_rows(docs: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+    """Rows that can be among the best ``k``: of equal vectors the first of each group, and only ``k`` of them."""
+    whole = np.ascontiguousarray(docs).view(np.dtype((np.void, docs.itemsize * docs.shape[1]))).ravel()
+    rows = pd.DataFrame({"vector": np.unique(whole, return_inverse=True)[1], "group": groups}).drop_duplicates()
+    return rows.index.to_numpy()[(rows.groupby("vector").cumcount() < k).to_numpy()]
+
+
+def best_matches(queries: np.ndarray, qnorm: np.ndarray, docs: np.ndarray, dnorm: np.ndarray, groups: np.ndarray,
+                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, document row and score of each query's best ``k`` documents of different groups.
+
+    Equal scores go to the earlier document.  All pairs are scored in single precision
+    first.  The ``k``-th best of some documents, all of different groups, is a limit that no
+    hit lies below, so only pairs that reach it, less the largest possible error, are
+    scored again in double precision.
+    """
     scale = 10.0 ** SCORE_PLACES
+    needed = _needed_rows(docs, groups, k)
+    leaders = ~pd.Series(groups[needed]).duplicated().to_numpy()
+    mixed = np.random.default_rng(1).permutation(len(needed))
+    # One document of each group comes first, in random order.
+    order = needed[mixed[np.argsort(~leaders[mixed], kind="stable")]]
+    first = min(int(leaders.sum()), FIRST_ROWS)
+    k = min(k, int(leaders.sum()))
+    rough_docs = (docs[order] / dnorm[order, None]).astype(np.float32)
+    rough_queries = (queries / qnorm[:, None]).astype(np.float32)
+    error = (docs.shape[1] + 8) * 2.0 ** -23 + 1 / scale
+
+    def best(q: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scores = np.floor(np.einsum("ij,ij->i", queries[q], docs[d]) / (qnorm[q] * dnorm[d]) * scale + 0.5)
+        pairs = pd.DataFrame({"q": q, "d": d, "score": scores}).iloc[np.lexsort((d, -scores, q))]
+        pairs = pairs[~pd.DataFrame({"q": pairs["q"], "group": groups[pairs["d"]]}).duplicated()]
+        pairs = pairs[pairs.groupby("q").cumcount() < k]
+        return pairs["q"].to_numpy(), pairs["d"].to_numpy(), pairs["score"].to_numpy()
+
+    found = []
+    rows = max(1, CHUNK_BYTES // (4 * DOC_ROWS))
+    for start in range(0, len(queries), rows):
+        chunk = rough_queries[start:start + rows]
+        limits = np.partition(chunk @ rough_docs[:first].T, first - k, axis=1)[:, first - k, None] - np.float32(error)
+        held, pending = [], 0
+        for at in range(0, len(order), DOC_ROWS):
+            block = rough_docs[at:at + DOC_ROWS]
+            reached = np.flatnonzero(chunk @ block.T >= limits)
+            held.append((start + reached // len(block), order[at + reached % len(block)]))
+            pending += len(reached)
+            if pending > PAIRS_HELD:
+                held = [best(*map(np.concatenate, zip(*held)))[:2]]
+                pending = len(held[0][0])
+        found.append(best(*map(np.concatenate, zip(*held))))
+    q, d, scores = map(np.concatenate, zip(*found))
+    return q, d, scores / scale
+
 
+def _tile_scorer(k: int, qkey: str, ikey: str, payload: Sequence[str], distinct_by: str | None,
+                 out_columns: list[str]):
     def score(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or ipdf.empty:
             return pd.DataFrame({c: pd.Series([], dtype="float64" if c == "score" else object)
                                  for c in out_columns})
         ipdf = ipdf.sort_values(ikey, kind="stable").reset_index(drop=True)
-        n = len(ipdf)
-        docs = np.vstack(ipdf["embedding"].to_numpy()).astype(np.float64)
-        dnorm = ipdf["norm"].to_numpy(dtype=np.float64)
-        queries = np.vstack(qpdf["embedding"].to_numpy()).astype(np.float64)
-        qnorm = qpdf["norm"].to_numpy(dtype=np.float64)
-        qkeys = qpdf[qkey].to_numpy()
-        # One whole number ranks a pair: the rounded score first, then the smaller key.
-        tie = (n - 1 - np.arange(n)).astype(np.int64)
-        groups, starts = n, None
-        if distinct_by:
-            codes = pd.factorize(ipdf[distinct_by], use_na_sentinel=False)[0]
-            by_label = np.argsort(codes, kind="stable")
-            starts = np.flatnonzero(np.diff(codes[by_label], prepend=-1))
-            docs, dnorm, tie, groups = docs[by_label], dnorm[by_label], tie[by_label], len(starts)
-        kk = min(k, groups)
-        chunk = max(1, CHUNK_BYTES // (8 * n))
-        rows_q, rows_i, scores = [], [], []
-        for start in range(0, len(queries), chunk):
-            stop = min(start + chunk, len(queries))
-            sims = (queries[start:stop] @ docs.T) / (qnorm[start:stop, None] * dnorm[None, :])
-            key = np.floor(sims * scale + 0.5).astype(np.int64) * n + tie[None, :]
-            if starts is not None:
-                key = np.maximum.reduceat(key, starts, axis=1)
-            if kk < groups:
-                key = -np.partition(-key, kk - 1, axis=1)[:, :kk]
-            best = -np.sort(-key, axis=1)
-            rows_q.append(np.repeat(np.arange(start, stop), kk))
-            rows_i.append((n - 1 - best % n).ravel())
-            scores.append((best // n).ravel() / scale)
-        rows_q, rows_i = np.concatenate(rows_q), np.concatenate(rows_i)
+        groups = pd.factorize(ipdf[distinct_by], use_na_sentinel=False)[0] if distinct_by else np.arange(len(ipdf))
+        rows_q, rows_i, scores = best_matches(
+            np.vstack(qpdf["embedding"].to_numpy()).astype(np.float64), qpdf["norm"].to_numpy(dtype=np.float64),
+            np.vstack(ipdf["embedding"].to_numpy()).astype(np.float64), ipdf["norm"].to_numpy(dtype=np.float64), groups, k)
         out = ipdf.iloc[rows_i][[ikey, *payload]].reset_index(drop=True)
-        out.insert(0, qkey, qkeys[rows_q])
-        out["score"] = np.concatenate(scores).astype(np.float64)
+        out.insert(0, qkey, qpdf[qkey].to_numpy()[rows_q])
+        out["score"] = scores
         return out[out_columns]
 
     return score
@@ -120,27 +149,31 @@ def search_columns(payload: Sequence[str], index_key: str, distinct_by: str | No
 def knn_join(queries: DataFrame, index: DataFrame, k: int, query_key: str, index_key: str = "Id",
              payload: Sequence[str] = (), distinct_by: str | None = None,
              query_blocks: int | None = None, index_blocks: int | None = None,
-             query_block_rows: int = 100_000, index_block_rows: int = 50_000) -> DataFrame:
+             query_block_rows: int = 100_000, index_block_rows: int = 100_000) -> DataFrame:
     """Exact top-``k`` indexed rows for every query row.
 
     Both inputs carry ``embedding`` and ``norm``; rows with a null or zero
-    vector match nothing.  Returns ``query_key, rank, score, index_key,
-    *payload``.  With ``distinct_by``, each value of that column contributes
+    vector match nothing.  Queries with equal vectors are searched once.
+    Returns ``query_key, rank, score, index_key, *payload``.  With ``distinct_by``, each value of that column contributes
     only its best row per query, so the ``k`` hits carry different values.
     """
     payload = search_columns(payload, index_key, distinct_by)
-    q = queries.select(query_key, "embedding", "norm").filter(F.col("norm") > 0)
+    asked = (queries.select(query_key, "embedding", "norm").filter(F.col("norm") > 0)
+             .withColumn("_vector", F.sha2(F.array_join("embedding", ",", "null"), 256)))
+    q = asked.select("_vector", "embedding", "norm").dropDuplicates(["_vector"])
     i = index.select(index_key, "embedding", "norm", *payload).filter(F.col("norm") > 0)
     qb = query_blocks or _blocks(q, query_block_rows)
     # Enough index blocks that every core has a tile even when queries are few.
     ib = index_blocks or _blocks(i, index_block_rows, queries.sparkSession.sparkContext.defaultParallelism // qb)
-    q = (q.withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int"))
-         .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
-    i = (i.withColumn("_ib", F.pmod(F.xxhash64(index_key), F.lit(ib)).cast("int"))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
-    tiles = score_tiles(q, i, ["_qb", "_ib"], k, query_key, index_key, payload, distinct_by,
-                        queries.schema[query_key].dataType, index.schema)
-    return best_per_query(tiles, k, query_key, index_key, payload, distinct_by)
+    q_tiles = (q.withColumn("_qb", F.pmod(F.xxhash64("_vector"), F.lit(qb)).cast("int"))
+               .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
+    i_tiles = (i.withColumn("_ib", F.pmod(F.xxhash64(index_key), F.lit(ib)).cast("int"))
+               .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
+    tiles = score_tiles(q_tiles, i_tiles, ["_qb", "_ib"], k, "_vector", index_key, payload, distinct_by,
+                        T.StringType(), index.schema)
+    hits = best_per_query(tiles, k, "_vector", index_key, payload, distinct_by).drop("rank")
+    return best_per_query(asked.select(query_key, "_vector").join(hits, "_vector"), k, query_key, index_key, payload,
+                          distinct_by)
 
 
 def sum_vectors(df: DataFrame, key: str, dims: int, column: str = "embedding") -> DataFrame:

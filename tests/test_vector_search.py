@@ -151,3 +151,26 @@ def test_scores_are_held_in_small_parts(spark, monkeypatch):
         whole = score(*frames)
         monkeypatch.setattr(vector, "CHUNK_BYTES", 1)
         assert whole.equals(score(*frames)) and len(whole) == 2 * len(frames[0])
+
+
+def test_queries_with_equal_vectors_are_searched_once(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    qv, dv = np.repeat(_rows(5, 8, rng)[:2], 20, axis=0), _rows(60, 8, rng)
+    score_tiles, searched = vector.score_tiles, []
+    monkeypatch.setattr(vector, "score_tiles", lambda q, *rest: searched.append(q.select("embedding").count()) or score_tiles(q, *rest))
+    got = vector.knn_join(_frame(spark, "q", qv), _frame(spark, "d", dv), 3, "qid", "did", index_blocks=1).collect()
+    assert searched == [2] and len(got) == 40 * 3
+
+
+def test_best_matches_among_many_copies_and_groups():
+    rng = np.random.default_rng(10)
+    docs = np.vstack([np.ones((3_000, 4)), rng.integers(0, 9, (3_000, 4)) + [1, 0, 0, 0]]).astype(float)
+    queries = rng.integers(0, 4, (20, 4)) + [0.0, 1, 0, 0]
+    norms = [np.linalg.norm(m, axis=1) for m in (queries, docs)]
+    for groups in (np.arange(6_000), np.arange(6_000) % 7, np.zeros(6_000, int)):
+        q, d, _ = vector.best_matches(queries, norms[0], docs, norms[1], groups, 3)
+        scores = np.floor(queries @ docs.T / np.outer(*norms) * 1e6 + 0.5)
+        for row in range(len(queries)):
+            ranked = np.argsort(-scores[row], kind="stable")
+            first = np.sort(np.unique(groups[ranked], return_index=True)[1])[:3]
+            assert d[q == row].tolist() == ranked[first].tolist()
