@@ -129,6 +129,8 @@ def prompt_hash(backend, messages: str, temperature: float, max_tokens: int):
 # Calls that one task makes.  Answers are kept once their task is done, so a job that
 # fails loses no more than those of its running tasks.
 CALLS_PER_TASK = 500
+# Tasks, and so files of answers, of one run at most; beyond that, tasks make more calls.
+MOST_TASKS = 400
 
 
 def generate_once(df: DataFrame, backend, cache_path: str, messages: str = "messages",
@@ -143,13 +145,14 @@ def generate_once(df: DataFrame, backend, cache_path: str, messages: str = "mess
     kept as answers, so a later run tries them again.
     """
     spark = df.sparkSession
-    store.shared_dir(spark)
-    # Rows and open prompts are read several times below.
-    rows = df.withColumn("prompt_hash", prompt_hash(backend, messages, temperature, max_tokens)).checkpoint()
-    prompts = (rows.select("prompt_hash", messages).dropDuplicates(["prompt_hash"])
-               .join(_answers(spark, cache_path).select("prompt_hash"), "prompt_hash", "left_anti").checkpoint())
+    # Rows and open prompts are read several times below, mostly without their texts.
+    folder = store.job_dir(spark, "prompts")
+    rows = _stored(df.withColumn("prompt_hash", prompt_hash(backend, messages, temperature, max_tokens)), f"{folder}/rows")
+    prompts = _stored(rows.select("prompt_hash", messages).dropDuplicates(["prompt_hash"])
+                      .join(_answers(spark, cache_path).select("prompt_hash"), "prompt_hash", "left_anti"), f"{folder}/open")
     calls = prompts.count()
-    tasks = max(1, min(calls, spark.sparkContext.defaultParallelism), math.ceil(calls / calls_per_task))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(calls, cores), min(math.ceil(calls / calls_per_task), max(MOST_TASKS, cores)))
     written = f"{cache_path}/run={uuid.uuid4().hex}"
     (generate(prompts.repartition(tasks), backend, messages, temperature, max_tokens, retries)
      .select("prompt_hash", "completion", "error")
@@ -161,6 +164,11 @@ def generate_once(df: DataFrame, backend, cache_path: str, messages: str = "mess
     return rows.join(answers.unionByName(failed), "prompt_hash", "left")
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _ANSWERS = "prompt_hash string, completion string, error string"
 
 

@@ -55,9 +55,9 @@ def describe(silver: DataFrame, backend, cache_path: str, temperature: float = D
     rows = silver.select(
         "Id", "car_name", "car_MSRP", "car_type", "car_color", "car_seats", "car_fuel_type",
         F.col("car_MPG").alias("car_mpg"), "car_drive_train_type", "car_towing_capacity", "car_review",
-        tx.spec_text().alias("_specs"), description_messages().alias("messages"))
+        description_messages().alias("messages"))
     answered = models.generate_once(rows, backend, cache_path, "messages", temperature, max_tokens)
-    described = F.when(F.col("completion").isNotNull(), tx.append_text(F.col("_specs"), F.col("completion")))
+    described = F.when(F.col("completion").isNotNull(), tx.append_text(tx.spec_text(), F.col("completion")))
     return answered.select(
         *[F.col(c).cast("double").alias(c) if c == "car_MSRP" else F.col(c)
           for c in relational.FEATURE_COLUMNS if c != "automated_description"],

@@ -193,3 +193,13 @@ def test_bodies_that_are_not_one_json_object_are_null(spark):
     df = spark.createDataFrame(bodies + [(None, None)], "chat string, embedding string")
     got = df.select(tx.completion_text(F.col("chat")), tx.embedding_vector(F.col("embedding"))).collect()
     assert [tuple(r) for r in got] == [("ok", [1.0])] + [(None, None)] * 5
+
+
+def test_tasks_of_a_run_are_bounded(spark, scratch, monkeypatch):
+    monkeypatch.setattr(models, "MOST_TASKS", 1)
+    made_up = [(i, [{"role": "user", "content": f"made-up prompt {i}"}]) for i in range(100)]
+    df = spark.createDataFrame(made_up, "id int, messages array<struct<role:string,content:string>>")
+    out = models.generate_once(df, models.ExtractiveChat(), f"{scratch}/answers", calls_per_task=1)
+    assert out.where("completion is not null").count() == 100
+    written = spark.read.parquet(f"{scratch}/answers").inputFiles()
+    assert len(written) <= spark.sparkContext.defaultParallelism
