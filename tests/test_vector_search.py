@@ -127,6 +127,22 @@ def test_cells_reach_a_fixed_point_and_full_probe_is_exact(spark):
     assert recall.mean_recall == 1.0
 
 
+def test_cells_come_to_rest_on_shares_of_the_vectors_first(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    dv = rng.normal(size=(600, 8)).astype(np.float32)
+    index = _frame(spark, "d", dv).withColumnRenamed("did", "Id")
+    step, sizes = ann.lloyd_step, []
+    monkeypatch.setattr(ann, "lloyd_step", lambda part, c: sizes.append(part.count()) or step(part, c))
+    monkeypatch.setattr(ann, "START_PER_CELL", 4)
+    cells, centroids = ann.train_cells(index, cells=6)
+    assert sizes == sorted(sizes) and sizes[0] < 100 and sizes[-1] == 600
+    units = dv / np.linalg.norm(dv.astype(np.float64), axis=1)[:, None]
+    cell = np.array([r.cell for r in sorted(cells.collect(), key=lambda r: r.Id)])
+    means = np.array([units[cell == j].mean(axis=0) for j in range(6)])
+    away = np.linalg.norm(units[:, None] - means, axis=2)
+    assert (away[np.arange(600), cell] <= away.min(axis=1) + 1e-6).all()
+
+
 def test_index_rows_go_only_where_their_cell_is_probed(spark):
     probed = spark.createDataFrame([(f"q{i}", 0) for i in range(25)] + [("q0", 2)], "qid string, cell int")
     rows = spark.createDataFrame([(i, i % 3) for i in range(90)], "Id long, cell int")
