@@ -32,6 +32,23 @@ VECTOR = T.ArrayType(T.FloatType())
 
 # A token of the stand-in embedder: a maximal run of Unicode letters or digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# The same for ASCII texts: letters in lower case, and a space for all that is no letter or digit.
+_ASCII_TOKENS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else 32 for b in range(256))
+
+
+class _Buckets(dict):
+    """Bucket of each token (text or its UTF-8 bytes) seen so far, up to ``limit`` of them."""
+
+    def __init__(self, dims: int, limit: int):
+        super().__init__()
+        self.dims, self.limit = dims, limit
+
+    def __missing__(self, token: str | bytes) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        data = token if isinstance(token, bytes) else token.encode("utf-8")
+        bucket = self[token] = int(hashlib.md5(data).hexdigest()[:8], 16) % self.dims
+        return bucket
 
 
 @dataclass(frozen=True)
@@ -46,19 +63,15 @@ class HashingEmbedder:
         import regex
 
         token = regex.compile(TOKEN_PATTERN)
-        cache: dict[str, int] = {}
-        dims, limit = self.dims, self.max_cached_tokens
+        buckets = _Buckets(self.dims, self.max_cached_tokens)
+        dims = self.dims
 
-        def bucket(tok: str) -> int:
-            b = cache.get(tok)
-            if b is None:
-                if len(cache) >= limit:
-                    cache.clear()
-                b = cache[tok] = int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % dims
-            return b
+        def tokens(text: str) -> list:
+            # Most texts are ASCII, which bytes split many times faster than a pattern.
+            return text.encode("ascii").translate(_ASCII_TOKENS).split() if text.isascii() else token.findall(text.lower())
 
         def embed_texts(texts: list[str]) -> list[np.ndarray]:
-            return [np.bincount([bucket(t) for t in token.findall(text.lower())], minlength=dims)
+            return [np.bincount(np.fromiter(map(buckets.__getitem__, tokens(text)), dtype=np.intp), minlength=dims)
                     .astype(np.float32) for text in texts]
 
         return embed_texts

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showroom.operators import embedding as emb
@@ -22,11 +22,6 @@ FEW_CHANGES = 200_000
 INDEX_STATES = ("fresh", "stale", "missing", "orphaned")
 
 
-def key_counts(df: DataFrame, key: str = "Id") -> DataFrame:
-    """Rows per key, with partial aggregation so a hot key collapses before the shuffle."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-
-
 def key_violations(df: DataFrame, key: str = "Id", label: str = "car_name") -> DataFrame:
     """Keys carried by more than one row, with their row count and sorted distinct labels."""
     return (df.groupBy(key)
@@ -35,13 +30,24 @@ def key_violations(df: DataFrame, key: str = "Id", label: str = "car_name") -> D
             .select(key, F.col("row_count").cast("long"), f"{label}s"))
 
 
+def mark_unique(df: DataFrame, key: str = "Id") -> DataFrame:
+    """Add ``is_unique``: whether the row's key is non-null and on no other row.
+
+    Shuffles the rows once.  Rows without a key are spread by their other values.
+    """
+    others = [c for c in df.columns if c != key]
+    same_key = Window.partitionBy(key, F.when(F.col(key).isNull(), F.xxhash64(*others)))
+    return df.withColumn("is_unique", F.col(key).isNotNull() & (F.count(F.lit(1)).over(same_key) == 1))
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of unique keys, rows of null or repeated keys) of rows from ``mark_unique``."""
+    return marked.filter("is_unique").drop("is_unique"), marked.filter("not is_unique").drop("is_unique")
+
+
 def split_by_key(df: DataFrame, key: str = "Id") -> tuple[DataFrame, DataFrame]:
     """(rows whose key is non-null and occurs once, rows of null or repeated keys)."""
-    counts = key_counts(df.filter(F.col(key).isNotNull()), key)
-    unique = counts.filter(F.col("_rows") == 1).select(key)
-    good = df.join(unique, key, "left_semi")
-    bad = df.join(unique, key, "left_anti")
-    return good, bad
+    return split_marked(mark_unique(df, key))
 
 
 def _same(a: Column, b: Column) -> Column:

@@ -6,7 +6,7 @@ hosted models plug in there; ``ExtractiveChat`` is a deterministic offline
 stand-in that exercises the data flow and says nothing about answer quality.
 
 Model calls are the one step that must leave the JVM, so they run in
-``mapInPandas`` over Arrow batches.  They are also costly and not repeatable,
+``mapInArrow``.  They are also costly and not repeatable,
 so ``generate_once`` calls the model once per distinct prompt, writes the
 answers to a table before anything reads them (a retried task never changes a
 stored answer), and reuses stored answers on later runs.
@@ -19,11 +19,13 @@ import math
 import time
 import urllib.request
 import uuid
+from collections import deque
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +82,17 @@ def _plain_messages(value) -> Messages:
     return out
 
 
+def _message_lists(column: pa.ListArray) -> list:
+    """The message lists of an Arrow column; without nulls all texts are converted at once."""
+    flat = column.flatten()
+    if column.null_count or flat.null_count:
+        return column.to_pylist()
+    fields = dict(zip((f.name for f in flat.type), flat.flatten()))
+    found = [{"role": r, "content": c} for r, c in zip(fields["role"].to_pylist(), fields["content"].to_pylist())]
+    ends = list(accumulate(column.value_lengths().to_pylist(), initial=0))
+    return [found[start:end] for start, end in pairwise(ends)]
+
+
 def generate(df: DataFrame, backend, messages: str = "messages", temperature: float = 0.0,
              max_tokens: int = 256, retries: int = 2, backoff_s: float = 0.5, in_flight: int = 8) -> DataFrame:
     """One chat completion per row, adding ``completion`` and ``error``.
@@ -110,13 +123,27 @@ def generate(df: DataFrame, backend, messages: str = "messages", temperature: fl
                         time.sleep(backoff_s * (2 ** attempt))
             return None, error
 
+        def answers(values: list) -> list[tuple[str | None, str | None]]:
+            waiting, found = deque(enumerate(values)), [(None, None)] * len(values)
+
+            def work(_) -> None:
+                while True:
+                    try:
+                        at, value = waiting.popleft()
+                    except IndexError:
+                        return
+                    found[at] = answer(value)
+
+            list(pool.map(work, range(in_flight)))
+            return found
+
         with ThreadPoolExecutor(in_flight) as pool:
-            for pdf in batches:
-                answers = list(pool.map(answer, pdf[messages]))
-                yield pdf.assign(completion=pd.Series([a[0] for a in answers], index=pdf.index, dtype=object),
-                                 error=pd.Series([a[1] for a in answers], index=pdf.index, dtype=object))
+            for batch in batches:
+                found = answers(_message_lists(batch.column(messages)))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, *(pa.array([f[i] for f in found], pa.string()) for i in (0, 1))], schema.names)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def prompt_hash(backend, messages: str, temperature: float, max_tokens: int):
@@ -153,15 +180,12 @@ def generate_once(df: DataFrame, backend, cache_path: str, messages: str = "mess
     calls = prompts.count()
     cores = spark.sparkContext.defaultParallelism
     tasks = max(1, min(calls, cores), min(math.ceil(calls / calls_per_task), max(MOST_TASKS, cores)))
-    written = f"{cache_path}/run={uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
     (generate(prompts.repartition(tasks), backend, messages, temperature, max_tokens, retries)
      .select("prompt_hash", "completion", "error")
      # This version of the committer moves a task's file into place when the task ends, not the job.
-     .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(written))
-    answers = _answers(spark, cache_path).withColumn("error", F.lit(None).cast("string"))
-    failed = (spark.read.schema(_ANSWERS).parquet(written).filter(F.col("error").isNotNull())
-              .select("prompt_hash", F.lit(None).cast("string").alias("completion"), "error"))
-    return rows.join(answers.unionByName(failed), "prompt_hash", "left")
+     .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(f"{cache_path}/run={run}"))
+    return rows.join(_answers(spark, cache_path, run), "prompt_hash", "left")
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -178,9 +202,12 @@ def keep_answers(answers: DataFrame, cache_path: str) -> None:
      .write.parquet(f"{cache_path}/run={uuid.uuid4().hex}"))
 
 
-def _answers(spark, cache_path: str) -> DataFrame:
-    """Stored successful answers, one per prompt hash."""
+def _answers(spark, cache_path: str, run: str | None = None) -> DataFrame:
+    """Stored successful answers, one per prompt hash, and the errors of ``run`` for prompts that have none."""
     store.make_dir(spark, cache_path)
-    stored = spark.read.schema(_ANSWERS).parquet(cache_path)
-    return (stored.filter(F.col("error").isNull())
-            .groupBy("prompt_hash").agg(F.min("completion").alias("completion")))
+    wanted = F.col("error").isNull()
+    if run:
+        wanted |= F.contains(F.col("_metadata.file_path"), F.lit(f"run={run}"))
+    answer = F.min("completion")
+    return (spark.read.schema(_ANSWERS).parquet(cache_path).filter(wanted)
+            .groupBy("prompt_hash").agg(answer.alias("completion"), F.when(answer.isNull(), F.min("error")).alias("error")))

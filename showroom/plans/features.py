@@ -100,15 +100,20 @@ def publish(described: DataFrame, fs: FeatureStore, version: int | None = None)
 
     Rows of repeated or null Ids go to quarantine.
     """
-    spark = described.sparkSession
+    return _publish_marked(feat.mark_unique(described, "Id"), fs, version)
+
+
+def _publish_marked(marked: DataFrame, fs: FeatureStore, version: int | None = None, feed: DataFrame | None = None) -> DataFrame:
+    """Publish rows that are marked by ``mark_unique``; ``feed`` holds their changes if these are known."""
+    spark = marked.sparkSession
     version = version or store.next_version(spark, fs.features)
-    staged = store.write_version(described, fs.described, version)
-    described = spark.read.parquet(staged)
-    good, bad = feat.split_by_key(described, "Id")
+    staged = store.write_version(marked, fs.described, version)
+    good, bad = feat.split_marked(spark.read.parquet(staged))
     store.write_version(bad, fs.quarantine, version)
     previous = store.latest_version(spark, fs.features)
     if previous is not None:
-        feed = feat.change_feed(store.read_version(spark, fs.features, previous), good, "Id", version=version)
+        if feed is None:
+            feed = feat.change_feed(store.read_version(spark, fs.features, previous), good, "Id", version=version)
         store.write_version(feed, fs.changes, version)
     path = store.write_version(good, fs.features, version)
     store.register_table(spark, "product_ft", path, FEATURE_TABLE_DESCRIPTION,
@@ -257,18 +262,22 @@ def refresh_features(spark: SparkSession, source_root: str, fs: FeatureStore,
         publish(described, fs, 1)
         published = 1
     else:
-        good, bad = feat.split_by_key(described, "Id")
+        # Read several times below, and once more to be published.
+        marked = feat.mark_unique(described, "Id").checkpoint()
+        good, bad = feat.split_marked(marked)
         feed = feat.change_feed(store.read_version(spark, fs.features, published), good, "Id", version=published + 1).checkpoint()
         held = store.read_version(spark, fs.quarantine)
         if not feed.isEmpty() or not bad.exceptAll(held).isEmpty() or not held.exceptAll(bad).isEmpty():
             published += 1
-            publish(described, fs, published)
+            _publish_marked(marked, fs, published, feed)
     features = store.read_version(spark, fs.features, published)
     indexed = store.latest_version(spark, fs.index)
     if indexed is None:
         store.write_version(feat.build_index(features), fs.index, published)
     elif indexed != published:
-        feed = feat.change_feed(store.read_version(spark, fs.features, indexed), features, "Id", version=published)
+        # The changes since the version before are stored; an index further behind needs them all.
+        feed = (store.read_version(spark, fs.changes, published) if indexed == published - 1 else
+                feat.change_feed(store.read_version(spark, fs.features, indexed), features, "Id", version=published))
         store.write_version(feat.sync_index(store.read_version(spark, fs.index, indexed), feed), fs.index, published)
     else:
         return store.read_version(spark, fs.index, indexed)

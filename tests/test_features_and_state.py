@@ -50,6 +50,12 @@ def test_repeated_keys_are_quarantined(spark):
     assert [(r.Id, r.row_count, r.car_names) for r in v.collect()] == [("A", 2, ["Alpha", "Beta"])]
 
 
+def test_rows_are_shuffled_once_to_find_repeated_keys(spark):
+    good, bad = features.split_by_key(spark.createDataFrame([feature_row("A"), feature_row("A"), feature_row("B")], FEATURES))
+    for part in (good, bad):
+        assert part._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 

@@ -4,6 +4,7 @@ import threading
 import time
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -96,6 +97,21 @@ def test_hashing_embedder_matches_brute_force(spark):
             assert abs(got[k].norm - sum(x * x for x in want) ** 0.5) < 1e-12
 
 
+def test_ascii_texts_have_the_same_tokens_as_others():
+    embed_texts = emb.HashingEmbedder().client()
+    text = "The 4x4's MPG_rating:\t31.5, A\x1fB\x00c~D"
+    plain, accented = embed_texts([text, text + " \u00e9"])
+    assert plain.sum() == 11 and accented.sum() == 12
+    assert (accented - plain == embed_texts(["\u00c9"])[0]).all()
+
+
+def test_message_lists_with_and_without_nulls():
+    kind = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string())]))
+    made_up = [[{"role": "system", "content": "a"}, {"role": "user", "content": None}], [], [{"role": "user", "content": "b"}]]
+    for rows in (made_up, [*made_up, None], [*made_up, [None]]):
+        assert models._message_lists(pa.array(rows, kind)[1:]) == rows[1:]
+
+
 def counting_chat(calls):
     """Stand-in backend that records every call in an accumulator and fails on one marker."""
 
