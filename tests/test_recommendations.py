@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from helpers import as_multiset
-from showroom.operators import aggregate, models, rag
+from showroom.operators import aggregate, models, rag, vector
 from showroom.operators import embedding as emb
 from showroom.operators.vector import sum_vectors
 from showroom.plans import features, recommendations, search, tiers
@@ -37,6 +37,25 @@ OLD = [("1", "Alpha", "red sporty coupe"), ("2", "Beta", "big family van"), ("3"
 ACCOUNTS = [(1, "sporty coupe"), (2, "family van"), (3, "sporty coupe"), (4, None), (5, "zzz"), (6, "electric")]
 
 
+def test_contexts_take_one_search(spark, monkeypatch):
+    tiles, scorer = spark.sparkContext.accumulator(0), vector._tile_scorer
+
+    def counting_scorer(*args):
+        score = scorer(*args)
+
+        def counted(queries, documents):
+            tiles.add(1)
+            return score(queries, documents)
+        return counted
+
+    monkeypatch.setattr(vector, "_tile_scorer", counting_scorer)
+    accounts = spark.createDataFrame(ACCOUNTS, "account_id long, Preferences__c string")
+    found = rag.text_contexts(accounts, "Preferences__c", index_of(spark, OLD), 1, query_blocks=1, index_blocks=1).collect()
+    cars = {r.query_text: r.cars for r in found}
+    assert cars["sporty coupe"] == ["Alpha"] and cars["family van"] == ["Beta"]
+    assert tiles.value == 1
+
+
 def test_the_model_is_asked_only_for_changed_contexts(spark, scratch):
     accounts = spark.createDataFrame(ACCOUNTS, "account_id long, Preferences__c string")
     old, new = index_of(spark, OLD), index_of(spark, OLD + [("4", "Delta", "family van van"), ("5", "Volt", "electric electric")])
