@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,3 +191,25 @@ def test_best_matches_among_many_copies_and_groups():
             ranked = np.argsort(-scores[row], kind="stable")
             first = np.sort(np.unique(groups[ranked], return_index=True)[1])[:3]
             assert d[q == row].tolist() == ranked[first].tolist()
+
+
+def test_packed_vectors_are_read_from_any_slice():
+    vectors = np.random.default_rng(2).random((7, 3))
+    column = pa.array([v.tobytes() for v in vectors], pa.binary())
+    assert (ann._unpacked(column, 3) == vectors).all()
+    assert (ann._unpacked(column[2:5], 3) == vectors[2:5]).all()
+
+
+def test_a_pass_has_one_task_per_core_at_most(spark, monkeypatch):
+    tasks, step = set(), ann.lloyd_step
+
+    def counted(packed, centroids):
+        tasks.add(packed.rdd.getNumPartitions())
+        return step(packed, centroids)
+
+    monkeypatch.setattr(ann, "lloyd_step", counted)
+    distinct = spark.createDataFrame([([float(i), 1.0], 1.0) for i in range(60)], "unit array<double>, weight double").repartition(40)
+    start = np.array([[0.0, 1.0], [50.0, 1.0]])
+    centroids = ann._come_to_rest(distinct, start, np.ones(2, dtype=bool), 100)
+    assert centroids.tolist() == [[14.5, 1.0], [44.5, 1.0]]
+    assert max(tasks) <= spark.sparkContext.defaultParallelism
