@@ -2,15 +2,15 @@
 
 An embedder is pluggable: any object with a ``model_id`` and a ``client()``
 that returns a callable from a list of texts to a list of vectors.  Embedding
-is a narrow, map-only step: it runs in an Arrow-batched pandas UDF next to the
+is a narrow, map-only step: it runs in an Arrow UDF next to the
 data, with no shuffle and no join back, the way a real embedding model is
 called.
 
 ``HashingEmbedder`` is the deterministic offline stand-in: lower-case the text,
 take each maximal run of Unicode letters or digits as a token, and count tokens
-into ``dims`` buckets by the first eight hex digits of the token's MD5.  Each
-task remembers the bucket of every token it has seen, so a token's hash is
-computed once per task.  ``embed_with_spark`` computes the same vectors with
+into ``dims`` buckets by the first eight hex digits of the token's MD5.  Texts are
+split and counted many at a time, and each task remembers the bucket of every token
+it has seen, so a token's hash is computed once per task.  ``embed_with_spark`` computes the same vectors with
 native Spark expressions (explode, hash, count) for comparison.
 """
 
@@ -21,7 +21,8 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,21 +37,31 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 _ASCII_TOKENS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else 32 for b in range(256))
 
 
+# Characters of texts that are split and counted at once.
+CHARS_AT_ONCE = 4_000_000
+
+
 class _Buckets(dict):
-    """Bucket of each token (text or its UTF-8 bytes) seen so far, up to ``limit`` of them."""
+    """Bucket of each token seen so far, up to ``limit`` of them."""
 
     def __init__(self, dims: int, limit: int):
         super().__init__()
         self.dims, self.limit = dims, limit
 
-    def __missing__(self, token: str | bytes) -> int:
+    def __missing__(self, token: str) -> int:
         if len(self) >= self.limit:
             self.clear()
-        data = token if isinstance(token, bytes) else token.encode("utf-8")
-        bucket = self[token] = int(hashlib.md5(data).hexdigest()[:8], 16) % self.dims
+        bucket = self[token] = int(hashlib.md5(token.encode("utf-8")).hexdigest()[:8], 16) % self.dims
         return bucket
 
 
+def _split_ascii(texts: list[str]) -> pa.ListArray:
+    """The tokens of ASCII texts, and an empty one for white space around a text."""
+    ends = np.cumsum([0, *map(len, texts)], dtype=np.int32)
+    spaced = "".join(texts).encode("ascii").translate(_ASCII_TOKENS)
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(spaced)))
+
+
 @dataclass(frozen=True)
 class HashingEmbedder:
     """Bag of hashed tokens: counts of lower-cased letter-or-digit tokens per MD5 bucket."""
@@ -59,20 +70,35 @@ class HashingEmbedder:
     model_id: str = "hashing-md5-64"
     max_cached_tokens: int = 1_000_000
 
-    def client(self) -> Callable[[list[str]], list[np.ndarray]]:
+    def client(self) -> Callable[[list[str]], np.ndarray]:
         import regex
 
         token = regex.compile(TOKEN_PATTERN)
         buckets = _Buckets(self.dims, self.max_cached_tokens)
         dims = self.dims
 
-        def tokens(text: str) -> list:
-            # Most texts are ASCII, which bytes split many times faster than a pattern.
-            return text.encode("ascii").translate(_ASCII_TOKENS).split() if text.isascii() else token.findall(text.lower())
-
-        def embed_texts(texts: list[str]) -> list[np.ndarray]:
-            return [np.bincount(np.fromiter(map(buckets.__getitem__, tokens(text)), dtype=np.intp), minlength=dims)
-                    .astype(np.float32) for text in texts]
+        def counts(tokens: pa.ListArray) -> np.ndarray:
+            coded = tokens.flatten().dictionary_encode()
+            # Empty tokens have a bucket of their own, which is left out.
+            bucket = np.array([buckets[t] if t else dims for t in coded.dictionary.to_pylist()], dtype=np.intp)
+            rows = np.repeat(np.arange(len(tokens)) * (dims + 1), tokens.value_lengths().to_numpy())
+            found = np.bincount(rows + bucket[coded.indices.to_numpy()], minlength=len(tokens) * (dims + 1))
+            return found.reshape(-1, dims + 1)[:, :dims]
+
+        def embed_texts(texts: list[str]) -> np.ndarray:
+            out = np.zeros((len(texts), dims), dtype=np.float32)
+            part = np.cumsum([len(text) for text in texts]) // CHARS_AT_ONCE
+            # Most texts are ASCII, which is split many times faster than by a pattern.
+            plain = np.array([text.isascii() for text in texts], dtype=bool)
+            for p in np.unique(part):
+                for rows, split in ((np.flatnonzero((part == p) & plain), _split_ascii),
+                                    (np.flatnonzero((part == p) & ~plain), split_by_pattern)):
+                    if len(rows):
+                        out[rows] = counts(split([texts[row] for row in rows]))
+            return out
+
+        def split_by_pattern(texts: list[str]) -> pa.ListArray:
+            return pa.array([token.findall(text.lower()) for text in texts], pa.list_(pa.string()))
 
         return embed_texts
 
@@ -98,23 +124,22 @@ def embed(df: DataFrame, key: str | Sequence[str] | None, text: str, embedder=No
     embedder = embedder or HashingEmbedder()
     ship_package(df.sparkSession)
 
-    def vectors(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         client = embedder.client()
         for texts in batches:
-            present = texts.notna().to_numpy()
-            emb_col = np.empty(len(texts), dtype=object)
+            present = texts.is_valid().to_numpy(zero_copy_only=False)
+            asked = texts.drop_null().to_pylist()
+            found = np.asarray(client(asked), dtype=np.float32) if asked else np.zeros((0, 0), dtype=np.float32)
+            ends = np.cumsum([0, *present * found.shape[1]], dtype=np.int32)
             norms = np.full(len(texts), np.nan)
-            if present.any():
-                got = client(texts[present].tolist())
-                arrays = [np.asarray(v, dtype=np.float32) for v in got]
-                idx = np.flatnonzero(present)
-                for i, v in zip(idx, arrays):
-                    emb_col[i] = v
-                norms[idx] = [float(np.sqrt(np.dot(v.astype(np.float64), v.astype(np.float64)))) for v in arrays]
-            yield pd.DataFrame({"embedding": emb_col, "norm": norms})
+            norms[present] = np.sqrt(np.einsum("ij,ij->i", found, found, dtype=np.float64))
+            missing = pa.array(~present)
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()), mask=missing),
+                 pa.array(norms, mask=~present)], ["embedding", "norm"])
 
     # A model call is costly: keep the optimizer from copying it into several operators.
-    udf = F.pandas_udf(vectors, EMBEDDED).asNondeterministic()
+    udf = F.arrow_udf(vectors, EMBEDDED).asNondeterministic()
     tmp = "_embedded"
     return (df.withColumn(tmp, udf(F.col(text)))
             .withColumn(out, F.col(f"{tmp}.embedding"))

@@ -39,9 +39,13 @@ ChatClient = Callable[[Messages, float, int], str]
 
 @dataclass(frozen=True)
 class ExtractiveChat:
-    """Offline stand-in: the first ``max_tokens`` whitespace-separated words of the last user message."""
+    """Offline stand-in: the first ``max_tokens`` whitespace-separated words of the last user message.
+
+    It computes its answers in the task, so there is nothing to gain from several calls at once.
+    """
 
     model_id: str = "extractive-chat-v1"
+    waits: bool = False
 
     def client(self) -> ChatClient:
         def answer(messages: Messages, temperature: float, max_tokens: int) -> str:
@@ -99,6 +103,7 @@ def generate(df: DataFrame, backend, messages: str = "messages", temperature: fl
 
     Each task keeps up to ``in_flight`` calls waiting for the model at once, so the
     callable that a backend's ``client()`` returns must be safe to share by threads.
+    A backend whose ``waits`` is false is called once at a time, without threads.
 
     A row whose call still fails after ``retries`` retries gets a null
     completion and the error text; other rows are unaffected and the job never
@@ -124,6 +129,8 @@ def generate(df: DataFrame, backend, messages: str = "messages", temperature: fl
             return None, error
 
         def answers(values: list) -> list[tuple[str | None, str | None]]:
+            if not getattr(backend, "waits", True):
+                return [answer(value) for value in values]
             waiting, found = deque(enumerate(values)), [(None, None)] * len(values)
 
             def work(_) -> None:

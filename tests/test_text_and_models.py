@@ -105,6 +105,24 @@ def test_ascii_texts_have_the_same_tokens_as_others():
     assert (accented - plain == embed_texts(["\u00c9"])[0]).all()
 
 
+def test_many_texts_are_counted_like_single_ones(monkeypatch):
+    monkeypatch.setattr(emb, "CHARS_AT_ONCE", 20)
+    embed_texts = emb.HashingEmbedder().client()
+    texts = ["two words", "", " - ", "caf\u00e9 au lait", "a longer text than fits at once", "two words"]
+    together = embed_texts(texts)
+    assert together.shape == (6, 64) and together.sum(axis=1).tolist() == [2, 0, 0, 3, 7, 2]
+    assert all((row == embed_texts([text])[0]).all() for row, text in zip(together, texts))
+
+
+def test_a_model_that_does_not_wait_is_called_without_threads(spark):
+    class Named(models.ExtractiveChat):
+        def client(self):
+            return lambda *args: str(threading.current_thread() is threading.main_thread())
+
+    df = spark.range(20).coalesce(1).select(tx.chat_messages("sys", F.lit("hello")).alias("messages"))
+    assert {r.completion for r in models.generate(df, Named()).collect()} == {"True"}
+
+
 def test_message_lists_with_and_without_nulls():
     kind = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string())]))
     made_up = [[{"role": "system", "content": "a"}, {"role": "user", "content": None}], [], [{"role": "user", "content": "b"}]]
